@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same
@@ -25,6 +27,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sql, sf001)
+def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
+    source = os.path.join(data_dir, folder)
+    assert_same(job(spark, source), sql, source)
