@@ -181,33 +181,39 @@ def point_in_time_scan(
         *[_COMBINE[a.kind](p).over(w1).alias(p) for a, p in zip(aggs, parts)],
     ).where(F.col(_SIDE) == query_side)
 
-    # Level 2: totals of the key's earlier buckets.
-    totals = pre.groupBy(*by, _B).agg(
-        *[_COMBINE[a.kind](p).alias(p) for a, p in zip(aggs, parts)]
-    )
-    query_buckets = qrows.select(*by, _B).distinct()
-    level2 = totals.select(*by, _B, F.lit(1).alias(_SIDE), *parts).unionByName(
-        query_buckets.select(
-            *by,
-            _B,
-            F.lit(0).alias(_SIDE),
-            *[F.lit(None).cast(part_types[p]).alias(p) for p in parts],
+    # Level 2: totals of the key's earlier buckets.  Data totals and the
+    # buckets holding queries are gathered in one aggregate per (key, bucket);
+    # a window over those few rows per key sums the strictly earlier buckets.
+    level2 = (
+        pre.select(*by, _B, *parts, F.lit(0).alias(_SIDE))
+        .unionByName(
+            qrows.select(
+                *by,
+                _B,
+                *[F.lit(None).cast(part_types[p]).alias(p) for p in parts],
+                F.lit(1).alias(_SIDE),
+            )
+        )
+        .groupBy(*by, _B)
+        .agg(
+            *[_COMBINE[a.kind](p).alias(p) for a, p in zip(aggs, parts)],
+            F.max(_SIDE).alias(_SIDE),
         )
     )
     w2 = (
         Window.partitionBy(*by)
-        .orderBy(F.col(_B).asc_nulls_first(), F.col(_SIDE))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(F.col(_B).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier = (
         level2.select(
             *by,
             _B,
             _SIDE,
-            *[_COMBINE[a.kind](p).over(w2).alias(p) for a, p in zip(aggs, parts)],
+            *[_COMBINE[a.kind](p).over(w2).alias(p + "e") for a, p in zip(aggs, parts)],
         )
-        .where(F.col(_SIDE) == 0)
-        .select(*by, _B, *[F.col(p).alias(p + "e") for p in parts])
+        .where(F.col(_SIDE) == 1)
+        .drop(_SIDE)
     )
 
     joined = within.join(

@@ -8,6 +8,7 @@ one task or on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -421,41 +422,49 @@ CORRELATION_COLUMNS = [
 ]
 
 
+PAIR_CHUNK = 40
+
+
 def correlation_matrix(dataset: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson r for every unordered column pair, one pass.
+    """Pairwise-complete Pearson r for every unordered column pair.
 
-    r = cov_pop / (std_pop_a * std_pop_b) over the rows where both are
-    present; zero variance or fewer than two rows give null, never an error.
+    Each row is exploded into one (pair, x, y) entry per pair where both
+    values are present, then one grouped aggregate (combined map-side, so only
+    190 partial rows per task are shuffled) gives n, cov_pop and the two
+    population deviations.  r = cov / (std_a * std_b); zero variance or fewer
+    than two rows give null, never an error.
     """
     cols = sorted(columns)
     num = {c: F.col(c).cast("double") for c in cols}
-    aggs, pairs = [], []
-    for i, (a, b) in enumerate(combinations(cols, 2)):
+
+    def entry(a: str, b: str):
         both = num[a].isNotNull() & num[b].isNotNull() & ~F.isnan(num[a]) & ~F.isnan(num[b])
-        x, y = F.when(both, num[a]), F.when(both, num[b])
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.covar_pop(x, y).alias(f"c{i}"),
-            F.stddev_pop(x).alias(f"sa{i}"),
-            F.stddev_pop(y).alias(f"sb{i}"),
-        ]
-        pairs.append((i, a, b))
-    wide = dataset.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"n{i}").alias("n"),
-                F.when(
-                    F.col(f"n{i}") >= 2,
-                    F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}")),
-                ).alias("r"),
-            )
-            for i, a, b in pairs
-        ]
+        row = F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), num[a].alias("x"), num[b].alias("y"))
+        return F.when(both, row)
+
+    # Pairs are exploded in chunks so each generated method stays within the
+    # JVM's 64 KB limit (one 190-entry array would fall back to interpreted).
+    all_pairs_list = list(combinations(cols, 2))
+    chunks = [all_pairs_list[i : i + PAIR_CHUNK] for i in range(0, len(all_pairs_list), PAIR_CHUNK)]
+    parts = [
+        dataset.select(F.explode(F.array(*[entry(a, b) for a, b in chunk])).alias("__p"))
+        for chunk in chunks
+    ]
+    pairs = reduce(DataFrame.unionByName, parts).where(F.col("__p").isNotNull())
+    stats_ = pairs.groupBy(F.col("__p.col_a").alias("col_a"), F.col("__p.col_b").alias("col_b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("__p.x", "__p.y").alias("__c"),
+        F.stddev_pop("__p.x").alias("__sa"),
+        F.stddev_pop("__p.y").alias("__sb"),
+    )
+    all_pairs = dataset.sparkSession.createDataFrame(all_pairs_list, "col_a string, col_b string")
+    joined = all_pairs.join(stats_, ["col_a", "col_b"], "left")
+    return joined.select(
+        "col_a",
+        "col_b",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("n") >= 2, F.try_divide(F.col("__c"), F.col("__sa") * F.col("__sb"))).alias("r"),
     )
-    return wide.select(F.explode(rows).alias("__r")).select("__r.*")
 
 
 def feature_null_counts(dataset: DataFrame) -> DataFrame:
