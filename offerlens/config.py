@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,8 @@ def table_root(spark: SparkSession, source_dir: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/offerlens/{tag}"
+
+
+def run_root(table_root_dir: str) -> str:
+    """A fresh folder under ``table_root_dir`` for the tables of one run."""
+    return f"{table_root_dir}/runs/{uuid.uuid4().hex[:16]}"

@@ -217,7 +217,7 @@ def build_dataset(spark: SparkSession, source_dir: str, paths: ingest.Paths) ->
     offers = ingest.run_clean_offers(spark, source_dir, paths)
     profiles = ingest.run_clean_profiles(spark, source_dir, paths)
     labelled = tables.stage(
-        spark, labels.labelled_receipts(events, offers), f"{paths.root}/labelled_receipts"
+        spark, labels.labelled_receipts(events, offers), f"{paths.run_root}/labelled_receipts"
     )
     return tables.stage(
         spark, modelling_dataset(labelled, events, offers, profiles), paths.dataset
@@ -252,7 +252,7 @@ def past_offer_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame
     events = ingest.run_clean_events(spark, source_dir, paths)
     offers = ingest.run_clean_offers(spark, source_dir, paths)
     labelled = tables.stage(
-        spark, labels.labelled_receipts(events, offers), f"{paths.root}/labelled_receipts"
+        spark, labels.labelled_receipts(events, offers), f"{paths.run_root}/labelled_receipts"
     )
     return past_offer_conversion(labelled)
 

@@ -183,26 +183,36 @@ def merge_event_log(events: DataFrame, offers: DataFrame, profiles: DataFrame) -
 
 
 class Paths:
-    """Locations of the processed tables derived from one raw source."""
+    """Locations of the processed tables derived from one raw source.
 
-    def __init__(self, root: str):
+    Tables a job stages live in a folder of their own per run, so a run never
+    overwrites files that a DataFrame of another run (or an earlier call in
+    the same session) is still reading.  The saved model and its metrics live
+    at the source's root, where later runs find and reuse them.
+    """
+
+    def __init__(self, root: str, run_root: str | None = None):
         self.root = root
-        self.offers = f"{root}/offers"
-        self.offer_report = f"{root}/offers_validation"
-        self.profiles = f"{root}/profiles"
-        self.profile_conflicts = f"{root}/profiles_conflicts"
-        self.events = f"{root}/events"
-        self.quarantine = f"{root}/events_quarantine"
-        self.merged = f"{root}/merged_events"
-        self.dataset = f"{root}/modelling_dataset"
-        self.train = f"{root}/split/train"
-        self.test = f"{root}/split/test"
+        run = run_root or root
+        self.run_root = run
+        self.offers = f"{run}/offers"
+        self.offer_report = f"{run}/offers_validation"
+        self.profiles = f"{run}/profiles"
+        self.profile_conflicts = f"{run}/profiles_conflicts"
+        self.events = f"{run}/events"
+        self.quarantine = f"{run}/events_quarantine"
+        self.merged = f"{run}/merged_events"
+        self.dataset = f"{run}/modelling_dataset"
+        self.split_all = f"{run}/split/all"
+        self.train = f"{run}/split/train"
+        self.test = f"{run}/split/test"
         self.model = f"{root}/model"
         self.metrics = f"{root}/metrics"
 
 
 def paths_for(spark: SparkSession, source_dir: str) -> Paths:
-    return Paths(config.table_root(spark, source_dir))
+    root = config.table_root(spark, source_dir)
+    return Paths(root, config.run_root(root))
 
 
 def run_clean_offers(spark: SparkSession, source_dir: str, paths: Paths) -> DataFrame:

@@ -76,7 +76,7 @@ def with_class_weight(train: DataFrame, weight_col: str = "weight") -> DataFrame
 def load_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ingest.Paths]:
     """Build the dataset, split it and write the train and test tables."""
     dataset, paths = features.load_dataset(spark, source_dir)
-    rows = tables.stage(spark, with_split(dataset), f"{paths.root}/split/all")
+    rows = tables.stage(spark, with_split(dataset), paths.split_all)
     tables.write_table(rows.where(F.col("split") == "train").drop("split"), paths.train)
     tables.write_table(rows.where(F.col("split") == "test").drop("split"), paths.test)
     return rows, paths
