@@ -139,6 +139,35 @@ def final_label(events: DataFrame, offers: DataFrame) -> DataFrame:
     return labelled_receipts(events, offers).select(*KEY, "target")
 
 
+HOURS_PER_DAY = 24
+
+
+def offer_expiry_label(events: DataFrame, offers: DataFrame) -> DataFrame:
+    """As-of label that only counts completions inside the offer's validity.
+
+    An offer is valid for ``duration`` days from its receipt, so a receipt
+    converts when the same account completes the same offer at a time in
+    [receipt, receipt + duration x 24 hours].  The earliest completion at or
+    after the receipt is found by the same forward scan as the open-ended
+    label; a completion inside the window exists exactly when that earliest
+    one is inside it.  Receipts of offers missing from the catalogue (or
+    without a duration) have no expiry and get a null target.
+    """
+    d = offers.select(F.col("id").alias("__dur_key"), F.col("duration"))
+    r = receipts(events)
+    r = r.join(d, r["offer_id"] == d["__dur_key"], "left").drop("__dur_key")
+    expires = F.col(T) + F.col("duration") * F.lit(HOURS_PER_DAY)
+    out = with_completion(r.withColumn("expires_at", expires), events)
+    inside = F.col("completion_time").isNotNull() & (F.col("completion_time") <= F.col("expires_at"))
+    return out.select(
+        *KEY,
+        "duration",
+        "expires_at",
+        "completion_time",
+        F.when(F.col("expires_at").isNotNull(), inside.cast("int")).alias("target"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -171,3 +200,9 @@ def final_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts with the combined conversion target."""
     events, offers = _clean_inputs(spark, source_dir)
     return final_label(events, offers)
+
+
+def offer_expiry_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts labelled by a completion within the offer's duration."""
+    events, offers = _clean_inputs(spark, source_dir)
+    return offer_expiry_label(events, offers)

@@ -156,3 +156,26 @@ FROM history h
 LEFT JOIN offer_catalog o ON h.offer_id = o.id
 LEFT JOIN clean_profiles p ON h.account_id = p.id
 """
+
+OFFER_EXPIRY_LABEL_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+receipts AS (
+    SELECT DISTINCT e.account_id, e.offer_id, e.time_since_test_start AS t
+    FROM clean_events e WHERE e.event = 'offer received'
+),
+windowed AS (
+    SELECT r.account_id, r.offer_id, r.t, o.duration, r.t + o.duration * 24 AS expires_at,
+           (SELECT min(c.time_since_test_start) FROM clean_events c
+             WHERE c.event = 'offer completed' AND c.account_id = r.account_id
+               AND c.offer_id = r.offer_id AND c.time_since_test_start >= r.t)
+               AS completion_time,
+           EXISTS (SELECT 1 FROM clean_events c
+                    WHERE c.event = 'offer completed' AND c.account_id = r.account_id
+                      AND c.offer_id = r.offer_id AND c.time_since_test_start >= r.t
+                      AND c.time_since_test_start <= r.t + o.duration * 24) AS inside
+    FROM receipts r LEFT JOIN offer_catalog o ON r.offer_id = o.id
+)
+SELECT account_id, offer_id, t AS time_since_test_start, duration, expires_at, completion_time,
+       CASE WHEN expires_at IS NOT NULL THEN CAST(inside AS INTEGER) END AS target
+FROM windowed
+"""

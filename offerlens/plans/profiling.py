@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import cleaning as C
 from offerlens.functions import derived, stats
-from offerlens.operators.pit import min_of, point_in_time_scan
+from offerlens.operators.pit import count_of, min_of, point_in_time_scan
 from offerlens.plans import features, ingest, labels
 from offerlens.sources import tables
 
@@ -396,6 +396,72 @@ def conversion_rate_by_offer(labelled: DataFrame, offers: DataFrame) -> DataFram
     )
 
 
+def repeat_receipt_conversion(labelled: DataFrame) -> DataFrame:
+    """Conversion rate of receipts by how often the same offer reached the
+    same account before (strictly earlier receipt times).
+
+    The earlier-receipt count is a backward point-in-time scan over the
+    distinct receipts keyed by (account, offer), so an account holding a large
+    share of the log is spread over many tasks instead of one window
+    partition.  Receipts without an offer id cannot repeat an offer and fall
+    into a null group; the final grouping is a small map-side-combined
+    aggregate with one row per repeat count.
+    """
+    earlier = labelled.select("account_id", "offer_id", labels.T)
+    counted = point_in_time_scan(
+        earlier,
+        labelled.select("account_id", "offer_id", labels.T, "target"),
+        ["account_id", "offer_id"],
+        labels.T,
+        labels.T,
+        [count_of("__before", F.lit(1))],
+        direction="backward",
+        inclusive=False,
+    )
+    prior = F.when(F.col("offer_id").isNotNull(), F.col("__before")).cast("long")
+    return counted.groupBy(prior.alias("prior_sends")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        _count_if(F.col("target") == 1).alias("conversions"),
+    ).withColumn("conversion_rate", F.col("conversions") / F.col("receipts"))
+
+
+def channel_conversion_rates(labelled: DataFrame, offers: DataFrame) -> DataFrame:
+    """Conversion rate of the receipts of offers sent on each channel.
+
+    A receipt counts once for every channel its offer uses.  All four channels
+    are summed in one global aggregate (partial per task, a single row
+    shuffled) and then unpivoted, so the plan never multiplies the receipts.
+    Receipts of offers missing from the catalogue count for no channel.
+    """
+    flags = offers.select(
+        F.col("id").alias("__chan_key"),
+        *[derived.has_channel(F.col("channels"), n).alias(f"__{n}") for n in derived.CHANNELS],
+    )
+    r = labelled.select("offer_id", "target")
+    r = r.join(flags, r["offer_id"] == flags["__chan_key"], "left")
+    aggs = []
+    for n in derived.CHANNELS:
+        on = F.coalesce(F.col(f"__{n}"), F.lit(False))
+        aggs += [
+            _count_if(on).alias(f"__r_{n}"),
+            _count_if(on & (F.col("target") == 1)).alias(f"__c_{n}"),
+        ]
+    wide = r.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("channel"),
+                F.col(f"__r_{n}").alias("receipts"),
+                F.col(f"__c_{n}").alias("conversions"),
+            )
+            for n in derived.CHANNELS
+        ]
+    )
+    return wide.select(F.inline(rows)).withColumn(
+        "conversion_rate", F.try_divide(F.col("conversions"), F.col("receipts"))
+    )
+
+
 # ---------------------------------------------------------------- dataset tables
 
 CORRELATION_COLUMNS = [
@@ -690,3 +756,19 @@ def feature_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_conversion_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversion rate per gender, age band and offer type."""
     return segment_conversion_rates(features.load_dataset(spark, source_dir)[0])
+
+
+def repeat_receipt_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion rate by the number of earlier sends of the same offer."""
+    paths = _paths(spark, source_dir)
+    events = ingest.run_clean_events(spark, source_dir, paths)
+    offers = ingest.run_clean_offers(spark, source_dir, paths)
+    return repeat_receipt_conversion(labels.labelled_receipts(events, offers))
+
+
+def channel_conversion_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion rate per offer channel."""
+    paths = _paths(spark, source_dir)
+    events = ingest.run_clean_events(spark, source_dir, paths)
+    offers = ingest.run_clean_offers(spark, source_dir, paths)
+    return channel_conversion_rates(labels.labelled_receipts(events, offers), offers)

@@ -396,3 +396,38 @@ SELECT unnest([{", ".join(rows)}], recursive := true) FROM wide
 
 CORRELATION_MATRIX_SQL = correlation_sql()
 FEATURE_NULL_COUNTS_SQL = feature_null_counts_sql()
+
+REPEAT_RECEIPT_CONVERSION_SQL = f"""
+WITH {RECEIPTS_CTE},
+counted AS (
+    SELECT f.target,
+           CASE WHEN f.offer_id IS NOT NULL THEN
+               (SELECT count(*) FROM receipts p
+                 WHERE p.account_id = f.account_id AND p.offer_id = f.offer_id AND p.t < f.t)
+           END AS prior_sends
+    FROM final f
+)
+SELECT CAST(prior_sends AS BIGINT) AS prior_sends, count(*) AS receipts,
+       count(*) FILTER (WHERE target = 1) AS conversions,
+       count(*) FILTER (WHERE target = 1) / count(*) AS conversion_rate
+FROM counted
+GROUP BY 1
+"""
+
+CHANNEL_CONVERSION_RATES_SQL = f"""
+WITH {RECEIPTS_CTE},
+sent AS (
+    SELECT c.channel, f.target
+    FROM final f
+    JOIN offer_catalog o ON f.offer_id = o.id
+    JOIN (VALUES ('email'), ('web'), ('mobile'), ('social')) AS c(channel)
+      ON list_contains(o.channels, c.channel)
+),
+channels AS (SELECT * FROM (VALUES ('email'), ('web'), ('mobile'), ('social')) AS c(channel))
+SELECT ch.channel, count(s.channel) AS receipts,
+       count(*) FILTER (WHERE s.target = 1) AS conversions,
+       CASE WHEN count(s.channel) > 0
+            THEN count(*) FILTER (WHERE s.target = 1) / count(s.channel) END AS conversion_rate
+FROM channels ch LEFT JOIN sent s ON s.channel = ch.channel
+GROUP BY ch.channel
+"""

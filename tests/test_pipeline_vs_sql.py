@@ -18,6 +18,7 @@ CASES = [
     ("next_offer_time", labels.next_offer_time_job, labels_sql.NEXT_OFFER_TIME_SQL),
     ("informational_label", labels.informational_label_job, labels_sql.INFORMATIONAL_LABEL_SQL),
     ("final_label", labels.final_label_job, labels_sql.FINAL_LABEL_SQL),
+    ("offer_expiry_label", labels.offer_expiry_label_job, labels_sql.OFFER_EXPIRY_LABEL_SQL),
     ("past_offer_features", features.past_offer_features_job, labels_sql.PAST_OFFER_FEATURES_SQL),
     ("past_offer_conversion", features.past_offer_conversion_job, labels_sql.PAST_OFFER_CONVERSION_SQL),
     ("time_since_last_offer", features.time_since_last_offer_job, labels_sql.TIME_SINCE_LAST_OFFER_SQL),

@@ -41,6 +41,8 @@ CASES = [
     ("offer_response_times", P.offer_response_times_job, S.OFFER_RESPONSE_TIMES_SQL, 6),
     ("conversion_rate_by_offer", P.conversion_rate_by_offer_job, S.CONVERSION_RATE_BY_OFFER_SQL, 6),
     ("segment_conversion_rates", P.segment_conversion_rates_job, S.SEGMENT_CONVERSION_RATES_SQL, 6),
+    ("repeat_receipt_conversion", P.repeat_receipt_conversion_job, S.REPEAT_RECEIPT_CONVERSION_SQL, 6),
+    ("channel_conversion_rates", P.channel_conversion_rates_job, S.CHANNEL_CONVERSION_RATES_SQL, 6),
     ("correlation_matrix", P.correlation_matrix_job, S.CORRELATION_MATRIX_SQL, 5),
     ("feature_null_counts", P.feature_null_counts_job, S.FEATURE_NULL_COUNTS_SQL, 6),
     ("split_ratio", split.split_ratio_job, S.SPLIT_RATIO_SQL, 6),
