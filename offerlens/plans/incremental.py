@@ -9,10 +9,15 @@ Both loads are idempotent per batch id and safe to interrupt:
   visible, and a re-run of that batch overwrites its partial files.  A
   committed batch id is skipped.  Exact repeated rows inside or across
   batches are data and are kept.
-* Profile upsert: each merge writes a new version of the table (rows of ids
-  not in the batch, plus the batch's cleaned rows) and a commit record naming
-  it; the current table is the version of the latest commit.  The ids whose
-  stored values changed are written next to it.  A committed batch is skipped.
+* Profile upsert: the table is split into ``PROFILE_BUCKETS`` hash buckets
+  of the id.  A merge rewrites only the buckets its ids fall in: it reads
+  those buckets, drops the ids it replaces, adds the batch's cleaned rows and
+  writes them as a new version of just those buckets.  A manifest per merge
+  names, for every bucket, the version holding it (the earlier manifest with
+  the touched buckets repointed), and a commit record makes it current.  An
+  interrupted merge leaves an unreferenced version that its re-run
+  overwrites.  The ids whose stored values changed are written next to it.
+  A committed batch is skipped.
 """
 
 from __future__ import annotations
@@ -91,32 +96,82 @@ def appended_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
+# Hash buckets of the profiles table.  A merge rewrites the buckets its ids
+# touch, so a small batch rewrites a small share of the table; the manifest
+# has at most this many rows.
+PROFILE_BUCKETS = 64
+_BUCKET = "bucket"
+
+
+def _profile_bucket(id_col, n_buckets: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(n_buckets)).cast("int")
+
+
+def _latest_commit(spark: SparkSession, root: str):
+    last = _commits(spark, root).orderBy(F.col("seq").desc()).limit(1).collect()
+    return last[0][BATCH] if last else None
+
+
+def _manifest(spark: SparkSession, root: str, version) -> DataFrame:
+    """(bucket, version) of every non-empty bucket of a committed merge."""
+    schema = "bucket int, version long"
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/manifests/v={int(version)}")
+
+
+def _read_buckets(spark: SparkSession, root: str, pointers) -> DataFrame:
+    paths = [f"{root}/versions/v={int(v)}/{_BUCKET}={int(b)}" for b, v in pointers]
+    if not paths:
+        return spark.createDataFrame([], schemas.CLEAN_PROFILES)
+    return spark.read.schema(schemas.CLEAN_PROFILES).parquet(*paths)
+
+
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The processed profiles table as of the latest committed merge."""
-    commits = _commits(spark, root)
-    last = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-    if not last:
-        return spark.createDataFrame([], schemas.CLEAN_PROFILES)
-    return spark.read.schema(schemas.CLEAN_PROFILES).parquet(
-        f"{root}/versions/v={last[0][BATCH]}"
-    )
+    pointers = _manifest(spark, root, _latest_commit(spark, root)).collect()
+    return _read_buckets(spark, root, [(r[_BUCKET], r["version"]) for r in pointers])
 
 
-def upsert_profile_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, root: str) -> bool:
-    """Merge one batch of raw profiles by id; False if already committed."""
+def upsert_profile_batch(
+    spark: SparkSession,
+    raw_batch: DataFrame,
+    batch_id: int,
+    root: str,
+    n_buckets: int = PROFILE_BUCKETS,
+) -> bool:
+    """Merge one batch of raw profiles by id; False if already committed.
+
+    ``n_buckets`` must stay the same for every merge into one table.
+    """
     if is_committed(spark, root, batch_id):
         return False
-    current = current_profiles(spark, root)
-    incoming = ingest.clean_profiles(raw_batch)
+    manifest = _manifest(spark, root, _latest_commit(spark, root))
+    incoming = ingest.clean_profiles(raw_batch).withColumn(
+        _BUCKET, _profile_bucket(F.col("id"), n_buckets)
+    )
+    touched = sorted(r[_BUCKET] for r in incoming.select(_BUCKET).distinct().collect())
+    old_pointers = [
+        (r[_BUCKET], r["version"]) for r in manifest.where(F.col(_BUCKET).isin(touched)).collect()
+    ]
+    current = _read_buckets(spark, root, old_pointers).withColumn(
+        _BUCKET, _profile_bucket(F.col("id"), n_buckets)
+    )
     keys = incoming.select(F.col("id").alias("__id"))
-    kept = current.join(keys, current["id"] == keys["__id"], "left_anti")
+    kept = current.join(keys, current["id"].eqNullSafe(keys["__id"]), "left_anti")
     merged = kept.unionByName(incoming)
-    merged.write.mode("overwrite").parquet(f"{root}/versions/v={int(batch_id)}")
+    merged.write.mode("overwrite").partitionBy(_BUCKET).parquet(
+        f"{root}/versions/v={int(batch_id)}"
+    )
+    moved = spark.createDataFrame([(int(b), int(batch_id)) for b in touched], "bucket int, version long")
+    manifest.join(moved.select(_BUCKET), _BUCKET, "left_anti").unionByName(moved).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/manifests/v={int(batch_id)}")
 
     old = current.select(
         F.col("id").alias("__id"), F.struct(*[F.col(c) for c in ingest.PROFILE_COLUMNS]).alias("__old")
     )
-    changed = incoming.join(old, incoming["id"] == old["__id"], "inner").where(
+    changed = incoming.join(old, incoming["id"].eqNullSafe(old["__id"]), "inner").where(
         ~F.struct(*[F.col(c) for c in ingest.PROFILE_COLUMNS]).eqNullSafe(F.col("__old"))
     ).select("id")
     sinks.write_batch(changed, f"{root}/changed_ids", batch_id)
