@@ -230,7 +230,9 @@ def run_clean_profiles(spark: SparkSession, source_dir: str, paths: Paths) -> Da
 def run_clean_events(spark: SparkSession, source_dir: str, paths: Paths) -> DataFrame:
     raw = tables.read_offer_events(spark, source_dir)
     tables.write_table(quarantined_events(raw), paths.quarantine)
-    return tables.stage(spark, clean_events(raw), paths.events)
+    # Partitioned by event type: label and feature scans each read only the
+    # event types they need.
+    return tables.stage(spark, clean_events(raw), paths.events, partition_by=["event"])
 
 
 def run_merged_event_log(spark: SparkSession, source_dir: str, paths: Paths) -> DataFrame:

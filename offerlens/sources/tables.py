@@ -41,10 +41,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and read it back: cuts lineage and lets a job restart here."""
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+def stage(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` and read it back: cuts lineage and lets a job restart here.
+
+    With ``partition_by``, filters on those columns prune whole folders when
+    the table is read.  The read-back has ``df``'s columns in their order.
+    """
+    write_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
