@@ -100,6 +100,17 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"__size": words, "__weight": letter_share()})
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each document as often as it is taken, rounded to whole documents.
+
+    Passes over a source are whole, so only the document at the end of a budget is
+    rounded.  Documents without words are kept once.
+    """
+    taken = mix_sources(with_words(docs), "__size", "__weight")
+    times = F.when(F.col("__size") > 0, F.round(F.col("taken") / F.col("__size"))).otherwise(1).cast("int")
+    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+
+
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = with_words(read_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
