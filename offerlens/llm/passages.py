@@ -1,15 +1,17 @@
 """Removal of passages that repeat across documents, with a run-length index.
 
-Windows of 50 bytes are dealt out by an anchor, the 16 bytes in them with the
+Windows of 50 bytes are dealt out by an anchor, the 20 bytes in them with the
 smallest hash, so equal windows meet wherever they stand.  A run of windows with
-one anchor travels as one string, and equal strings once.  Where an anchor has
-several strings, a run-length compressed Burrows-Wheeler transform of them gives
-matching statistics, and long matches with an earlier document are marked.
+one anchor is one string, known by its hash at first.  Equal strings are settled
+by their hashes.  Where an anchor has different strings, their bytes are fetched:
+a run-length compressed Burrows-Wheeler transform of them gives matching
+statistics, and long matches with an earlier document are marked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,53 @@ from pyspark.sql import functions as F
 from offerlens.llm.hashing import passage_hashes, running_sums, text_chunks
 from offerlens.llm.tables import read_table
 
-WINDOW, ANCHOR = 50, 16
-# Texts are cut into windows in groups of this many bytes, strings indexed in blocks of this many.
-CHUNK_BYTES, INDEX_BYTES = 4 << 20, 4 << 20
+WINDOW, ANCHOR = 50, 20
+# Texts are cut into windows in groups of this many bytes, strings indexed in blocks of this many,
+# which is quickest to sort.
+CHUNK_BYTES, INDEX_BYTES = 3 << 20, 24_000
 # Closes each string of an index; no UTF-8 text holds it.
 END = 255
 _PLACE = np.uint64((1 << 24) - 1)
 
-RUNS = {"anchor": np.uint64, "string": np.uint64, "doc": np.int64, "version": np.int64, "start": np.int32, "windows": np.uint8}
+# What travels of each run of windows, and in how many bytes.  Text tells apart texts that share a document id.
+RUNS = {"anchor": 6, "string": 5, "doc": 8, "text": 2, "start": 4, "windows": 1}
+STRINGS = {"anchor": 6, "doc": 8, "text": 2, "start": 4, "windows": 1}
+
+
+def pack(values: np.ndarray, width: int) -> bytes:
+    """The low bytes of whole numbers, byte by byte rather than number by number, which compresses well."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpack(data: pa.Scalar, width: int) -> np.ndarray:
+    columns = np.frombuffer(data.as_buffer(), np.uint8).reshape(width, -1)
+    out = np.zeros((columns.shape[1], 8), np.uint8)
+    out[:, :width] = columns.T
+    return out.view(np.int64).ravel()
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], widths: dict[str, int]) -> dict[str, np.ndarray]:
+    """The numbers of all packed rows, joined by column, and their ``bytes`` if they have any."""
+    parts = {name: [np.empty(0, np.int64)] for name in widths} | {"bytes": [np.empty(0, np.uint8)]}
+    for batch in batches:
+        for name, width in widths.items():
+            parts[name] += [unpack(x, width) for x in batch[name]]
+        if "bytes" in batch.schema.names:
+            parts["bytes"] += [np.frombuffer(x.as_buffer(), np.uint8) for x in batch["bytes"]]
+    return {name: np.concatenate(x) for name, x in parts.items()}
+
+
+def packed_rows(columns: dict[str, np.ndarray], widths: dict[str, int], n_parts: int, data: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each part (anchor modulo ``n_parts``); with ``data``, also the bytes of each string."""
+    part = columns["anchor"] % n_parts
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    rows = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    packed = {"part": pa.array([int(part[r[0]]) for r in rows], pa.int32())}
+    packed |= {name: pa.array([pack(columns[name][r], width) for r in rows], pa.binary()) for name, width in widths.items()}
+    if data is not None:
+        packed["bytes"] = pa.array([data[spread(columns["at"][r], columns["windows"][r] + WINDOW - 1)].tobytes() for r in rows], pa.binary())
+    return pa.RecordBatch.from_pydict(packed)
 
 
 def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -62,18 +103,20 @@ class RunLengthIndex:
         short = self.rest < 8
         key[short] |= np.uint64(2**64 - 1) >> (np.uint64(8) * self.rest[short].astype(np.uint64))
         self.words = key
-        order = np.argsort(key)
-        step, longest = 8, int(self.rest.max(initial=0)) + 1
+        # Ranks by the first ``step`` bytes; a sort takes as many of them as fit into its key.
+        bits, longest, step = int(n + 1).bit_length(), int(self.rest.max(initial=0)) + 1, 8
+        fit = 63 // bits
         while True:
-            new = np.concatenate(([True], np.diff(key[order]) != 0))[:n]
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(new)
-            if step >= longest:
-                return np.argsort(rank * n + place)
-            onward = np.where(self.rest > step, rank[np.minimum(place + step, n - 1)], n + 1)
-            key = rank << 32 | onward
             order = np.argsort(key)
-            step *= 2
+            rank = np.empty(n, np.int64)
+            rank[order] = np.cumsum(np.concatenate(([True], np.diff(key[order]) != 0))[:n])
+            last = step * (fit - 1) >= longest
+            key = rank
+            for i in range(1, fit - last):
+                key = key << bits | np.where(self.rest >= i * step, rank[np.minimum(place + i * step, n - 1)], n + 1)
+            if last:
+                return np.argsort(key << bits | place)
+            step *= fit
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes pairs of suffixes share, up to the nearer end."""
@@ -107,13 +150,13 @@ class RunLengthIndex:
         return out
 
 
-def window_runs(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Runs of windows with one anchor: anchor and string hash, text number, start, windows; and all bytes."""
+def window_runs(texts: list[bytes]) -> dict[str, np.ndarray]:
+    """Runs of windows with one anchor: hashes of anchor and string, number of the text, start and windows."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     n = len(data) - WINDOW + 1
     if n <= 0:
-        return {"at": np.empty(0, np.int64)}, data
+        return {}
     sums = running_sums(data)
     place = np.arange(len(data) - ANCHOR + 1)
     grams = passage_hashes(sums, place, place + ANCHOR)
@@ -124,148 +167,165 @@ def window_runs(texts: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     anchor = least & _PLACE
-    text_of = np.repeat(np.arange(len(texts)), sizes)
-    new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text_of[1:n] != text_of[: n - 1]))))
-    size = np.diff(new, append=n)
-    last_start = (np.cumsum(sizes) - WINDOW)[text_of[new]]
-    size = np.minimum(size, last_start - new + 1)
-    new, size = new[size > 0], size[size > 0]
-    begins = np.cumsum(sizes) - sizes
-    low = anchor[new].astype(np.int64)
-    # Texts beyond the reach of the place bits: the anchor lies within the run's first window.
-    low = new + (low - new) % int(_PLACE + np.uint64(1))
-    runs = {"anchor": grams[low], "string": passage_hashes(sums, new, new + size + WINDOW - 1), "text": text_of[new]}
-    return runs | {"at": new, "start": new - begins[text_of[new]], "windows": size}, data
-
-
-def _dealt(n_parts: int):
-    """Map side: runs of windows, packed into one row for each part; equal strings keep one copy of their bytes."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches, CHUNK_BYTES):
-            runs, data = window_runs(texts)
-            if not len(runs["at"]):
-                continue
-            doc, version = (ids.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            runs |= {"doc": doc[runs["text"]], "version": version[runs["text"]]}
-            part = (runs["anchor"] % np.uint64(n_parts)).astype(np.int32)
-            order = np.lexsort((runs["doc"], runs["string"], part))
-            runs, part = {k: v[order] for k, v in runs.items()}, part[order]
-            first = np.concatenate(([True], runs["string"][1:] != runs["string"][:-1]))
-            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-            columns = {name: [] for name in ["part", "bytes", *RUNS]}
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                columns["part"].append(int(part[a]))
-                for name, kind in RUNS.items():
-                    columns[name].append(runs[name][a:b].astype(kind).tobytes())
-                own = first[a:b]
-                columns["bytes"].append(data[spread(runs["at"][a:b][own], runs["windows"][a:b][own] + WINDOW - 1)].tobytes())
-            yield pa.RecordBatch.from_pydict(columns, pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in columns if n != "part")]))
-
-    return deal
-
-
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce side: the passages of each document that an earlier one has too."""
-    rows = [batch for batch in batches if batch.num_rows]
-    if not rows:
+    number = np.repeat(np.arange(len(texts)), sizes)[:n]
+    new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (number[1:] != number[:-1]))))
+    # Windows end where their text ends.
+    windows = np.minimum(np.diff(new, append=n), (np.cumsum(sizes) - WINDOW)[number[new]] - new + 1)
+    new, windows = new[windows > 0], windows[windows > 0]
+    gram = new + ((anchor[new].astype(np.int64) - new) & int(_PLACE))
+    low = lambda hashes, name: (hashes >> np.uint64(64 - 8 * RUNS[name])).astype(np.int64)
+    return {
+        "anchor": low(grams[gram], "anchor"), "string": low(passage_hashes(sums, new, new + windows + WINDOW - 1), "string"),
+        "number": number[new], "start": new - (np.cumsum(sizes) - sizes)[number[new]], "windows": windows,
+    }
+
+
+def _deal(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in text_chunks(batches, CHUNK_BYTES):
+        if runs := window_runs(texts):
+            for i, name in enumerate(("doc", "text")):
+                runs[name] = ids.field(i).to_numpy(zero_copy_only=False)[runs["number"]]
+            yield packed_rows(runs, RUNS, n_parts)
+
+
+def _strings(runs: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sort runs by anchor, string and document; number their strings and name each one's first document."""
+    order = np.lexsort((runs["doc"], runs["string"], runs["anchor"]))
+    for name in RUNS:
+        runs[name] = runs[name][order]
+    new = np.concatenate(([True], (runs["string"][1:] != runs["string"][:-1]) | (runs["anchor"][1:] != runs["anchor"][:-1])))[: len(order)]
+    return np.cumsum(new) - 1, runs["doc"][new]
+
+
+def numbers(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Columns of whole numbers as batches of rows."""
+    yield from pa.table(columns).to_batches(100_000)
+
+
+def span_code(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return text << 40 | start << 8 | size
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings that an earlier document has too."""
+    runs = unpacked(batches, RUNS)
+    string, first_doc = _strings(runs)
+    later = runs["doc"] > first_doc[string]
+    spans = span_code(runs["text"], runs["start"], runs["windows"] + WINDOW - 1)
+    yield from numbers({"doc": runs["doc"][later], "span": spans[later]})
+
+
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings, where they stand first, whose anchor other documents have in other strings."""
+    runs = unpacked(batches, RUNS)
+    string, first_doc = _strings(runs)
+    anchor = np.cumsum(np.diff(runs["anchor"], prepend=-1) != 0) - 1
+    begins = np.flatnonzero(np.diff(anchor, prepend=-1))
+    if not len(begins):
         return
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for batch in rows for x in batch[name]])
-    runs = {name: joined(name, kind) for name, kind in RUNS.items()}
-    data = joined("bytes", np.uint8)
-    # Within a packed row equal strings are neighbours, and the first of them brought the bytes.
-    packed = np.cumsum([len(x.as_buffer()) // 8 for batch in rows for x in batch["anchor"]])
-    del rows
-    brought = np.concatenate(([True], runs["string"][1:] != runs["string"][:-1]))
-    brought[packed[:-1]] = True
-    length = np.where(brought, runs["windows"].astype(np.int64) + WINDOW - 1, 0)
-    runs["at"] = (np.cumsum(length) - length) * brought
-
-    order = np.lexsort((~brought, runs["doc"], runs["string"], runs["anchor"]))
-    runs, brought = {k: v[order] for k, v in runs.items()}, brought[order]
-    begins = lambda *keys: np.flatnonzero(np.concatenate(([True], np.any([runs[k][1:] != runs[k][:-1] for k in keys], axis=0))))
-    strings = begins("anchor", "string")
-    owner = runs["doc"][strings]
-    string_of = np.repeat(np.arange(len(strings)), np.diff(strings, append=len(order)))
-    # Later documents lose the whole string to its first owner.
-    later = runs["doc"] > owner[string_of]
-    found = [(np.flatnonzero(later), np.zeros(later.sum(), np.int64), runs["windows"][later].astype(np.int64))]
-
-    # The first owners may still share windows with other strings of the anchor.
-    anchors = np.flatnonzero(np.diff(runs["anchor"][strings], prepend=~runs["anchor"][strings[:1]]))
-    several = np.diff(anchors, append=len(strings))
-    mixed_owners = np.minimum.reduceat(owner, anchors) != np.maximum.reduceat(owner, anchors)
-    wanted = np.flatnonzero(np.repeat(mixed_owners, several))
-    size = runs["windows"][strings].astype(np.int64) + WINDOW - 1
-    anchor_of = np.repeat(np.arange(len(anchors)), several)
-    # Every copy in the document of the first owner.
-    firsts = np.flatnonzero(~later)
-    first_of = np.searchsorted(string_of[firsts], np.arange(len(strings) + 1))
-    block = np.cumsum(size[wanted]) // INDEX_BYTES
-    whole = np.flatnonzero((np.diff(block, prepend=-1) != 0))
-    cuts = sorted({int(np.searchsorted(anchor_of[wanted], anchor_of[wanted][c])) for c in whole} | {len(wanted)})
+    owner = first_doc[string]
+    several = np.minimum.reduceat(owner, begins) != np.maximum.reduceat(owner, begins)
+    asked = several[anchor] & (runs["doc"] == owner)
+    spans = span_code(runs["text"], runs["start"], runs["windows"] + WINDOW - 1)
+    yield from numbers({"doc": runs["doc"][asked], "anchor": runs["anchor"][asked], "span": spans[asked]})
+
+
+def _fetch(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the strings asked for: doc, text number, text, anchors, spans."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, 1000):
+            doc, text, data, anchors, spans = batch.slice(a, 1000).columns
+            size = np.diff(spans.offsets.to_numpy())
+            code, texts = spans.flatten().to_numpy(), [t.as_buffer() for t in data]
+            begins = np.cumsum([0, *map(len, texts)])
+            strings = {"anchor": anchors.flatten().to_numpy(), "start": code >> 8 & 0xFFFFFFFF, "windows": (code & 255) - WINDOW + 1}
+            strings |= {"doc": np.repeat(doc.to_numpy(), size), "text": np.repeat(text.to_numpy(), size)}
+            strings["at"] = np.repeat(begins[:-1], size) + strings["start"]
+            own = code >> 40 == strings["text"]
+            if own.any():
+                yield packed_rows({k: v[own] for k, v in strings.items()}, STRINGS, n_parts, np.frombuffer(b"".join(texts), np.uint8))
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of strings that an earlier document has in another string."""
+    strings = unpacked(batches, STRINGS)
+    size = strings["windows"] + WINDOW - 1
+    at = np.cumsum(size) - size
+    order = np.argsort(strings["anchor"], kind="stable")
+    # Blocks of whole anchors.
+    block = np.cumsum(size[order]) // INDEX_BYTES
+    new = np.diff(strings["anchor"][order], prepend=-1) != 0
+    block = np.maximum.accumulate(np.where(new, block, 0))
+    cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(block) else []
+    docs, codes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for a, b in zip(cuts, cuts[1:], strict=False):
-        own = wanted[a:b]
-        # A document that repeats a string sent its bytes once; they lie with the first row that brought them.
+        own = order[a:b]
         text = np.full(int((size[own] + 1).sum()), END, np.uint8)
         put = np.cumsum(size[own] + 1) - size[own] - 1
-        text[spread(put, size[own])] = data[spread(runs["at"][strings[own]], size[own])]
-        owners = np.repeat(owner[own], size[own] + 1)
+        text[spread(put, size[own])] = strings["bytes"][spread(at[own], size[own])]
+        owner = np.repeat(strings["doc"][own], size[own] + 1)
         index = RunLengthIndex(text)
-        marked = (index.rest >= WINDOW) & (index.smallest_owner(owners, WINDOW) < owners)
+        marked = (index.rest >= WINDOW) & (index.smallest_owner(owner, WINDOW) < owner)
         edge = np.diff(np.concatenate(([False], marked, [False])).astype(np.int8))
         start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         string = np.searchsorted(put, start, side="right") - 1
-        copies = first_of[own[string] + 1] - first_of[own[string]]
-        found.append((firsts[spread(first_of[own[string]], copies)], np.repeat(start - put[string], copies), np.repeat(end - start, copies)))
-
-    run, skip, windows = (np.concatenate(x) for x in zip(*found, strict=True))
-    start = runs["start"][run].astype(np.int64) + skip
-    for a in range(0, len(run), 100_000):
-        part = slice(a, a + 100_000)
-        spans = start[part] << 8 | (windows[part] + WINDOW - 1)
-        yield pa.RecordBatch.from_arrays([pa.array(runs["doc"][run[part]]), pa.array(runs["version"][run[part]]), pa.array(spans)], ["doc", "version", "span"])
+        found = own[string]
+        spans = span_code(strings["text"][found], strings["start"][found] + start - put[string], end - start + WINDOW - 1)
+        docs.append(strings["doc"][found])
+        codes.append(spans)
+    yield from numbers({"doc": np.concatenate(docs), "span": np.concatenate(codes)})
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the spans of each text and cut them out."""
-    schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
+    """Merge the spans of each text and cut them out: doc, text number, text, spans."""
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
     for batch in batches:
-        spans_of = batch.column(2)
         for a in range(0, batch.num_rows, 500):
             rows = []
-            for i, text, packed in zip(*(batch.column(c).slice(a, 500) for c in (0, 1)), spans_of.slice(a, 500), strict=True):
+            for doc, number, text, codes in zip(*batch.slice(a, 500).columns, strict=True):
                 text = text.as_buffer().to_pybytes() if text.is_valid else b""
                 removed = []
-                if packed.is_valid:
-                    spans = np.sort(packed.values.to_numpy())
-                    start, end = spans >> 8, np.maximum.accumulate((spans >> 8) + (spans & 255))
-                    new = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
-                    removed = list(zip(start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True))
-                edges = [0, *(x for span in removed for x in span), len(text)]
+                if codes.is_valid:
+                    code = np.sort(codes.values.to_numpy())
+                    code = code[code >> 40 == number.as_py()]
+                    start = code >> 8 & 0xFFFFFFFF
+                    end = np.maximum.accumulate(start + (code & 255))
+                    new = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))[: len(code)]
+                    removed = list(zip(start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True)) if len(code) else []
+                edges = [0, *(x for pair in removed for x in pair), len(text)]
                 kept = b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True))
-                rows.append({"id": i.as_py(), "n_bytes": len(text), "removed": [{"start": s, "end": e} for s, e in removed], "kept": kept})
+                rows.append({"id": doc.as_py(), "n_bytes": len(text), "removed": [{"start": s, "end": e} for s, e in removed], "kept": kept})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut out of every text the passages of 50 bytes or more that an earlier document holds.
 
-    ``key`` is an integer; earlier means a smaller one.  A byte goes if it lies in a
+    ``key`` is an integer from 0; earlier means a smaller one.  A byte goes if it lies in a
     50-byte string that also starts in an earlier document's whole input text.
     Returns one row for each row of ``docs``: key, n_bytes, removed (array of
     start, end) and kept (the remaining bytes, which may part a character).
     Null, empty and shorter texts stay as they are, as do rows without a key;
     rows that repeat a key do not count as earlier than each other.
     """
-    spark = docs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    named = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).cast("binary").alias("text"))
-    packed = ", ".join(f"{name} binary" for name in ["bytes", *RUNS])
-    runs = named.where("doc is not null").select(F.struct("doc", "version").alias("id"), "text").mapInArrow(_dealt(n_parts), f"part int, {packed}")
-    spans = runs.repartitionById(n_parts, F.col("part")).mapInArrow(_spans, "doc long, version long, span long")
-    spans = spans.groupBy("doc", "version").agg(F.collect_list("span").alias("spans"))
-    cut = named.join(spans, ["doc", "version"], "left").select("doc", "text", "spans")
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = lambda names: "part int, " + ", ".join(f"{name} binary" for name in names)
+    number = F.coalesce(F.pmod(F.xxhash64(text), F.lit(65536)), F.lit(0))
+    named = docs.select(F.col(key).cast("long").alias("doc"), number.alias("number"), F.col(text).cast("binary").alias("text"))
+    # Both joins start from the same rows, so the texts are shuffled once.
+    keyed = named.where("doc is not null")
+    runs = keyed.select(F.struct("doc", "number").alias("id"), "text").mapInArrow(partial(_deal, n_parts), columns(RUNS))
+    runs = runs.repartitionById(n_parts, F.col("part"))
+
+    asked = runs.mapInArrow(_overlaps, "doc long, anchor long, span long").groupBy("doc").agg(F.collect_list(F.struct("anchor", "span")).alias("asked"))
+    strings = keyed.join(asked, "doc").select("doc", "number", "text", "asked.anchor", "asked.span")
+    strings = strings.mapInArrow(partial(_fetch, n_parts), columns([*STRINGS, "bytes"])).repartitionById(n_parts, F.col("part"))
+
+    found = "doc long, span long"
+    spans = runs.mapInArrow(_repeats, found).union(strings.mapInArrow(_matches, found)).groupBy("doc").agg(F.collect_list("span").alias("spans"))
+    cut = keyed.join(spans, "doc", "left").select("doc", "number", "text", "spans")
+    cut = cut.union(named.where("doc is null").withColumn("spans", F.lit(None).cast("array<long>")))
     schema = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return cut.mapInArrow(_without, schema).withColumnRenamed("id", key)
 
