@@ -16,7 +16,7 @@ from offerlens.llm.tables import read_table, stage
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 # Sampling keys are summed in bins of this many to a factor of e.
-BINS_PER_E = 512
+BINS_PER_E = 2048
 
 
 def letter_share(text: str = "text") -> Column:
@@ -54,44 +54,35 @@ def mix_sources(docs: DataFrame, size: str, weight: str, key: str = "doc_id", se
 
     ``docs`` has ``key``, source, ``size`` (words) and ``weight`` (quality, above
     0; null counts as 0.05).  The document at the end of a budget is taken in
-    part, so each source's taken words equal its target rounded down.  Null is a
+    part, so each source's taken words are within a document's rounding of its target.  Null is a
     source of its own, empty documents are taken with 0 words, and equal inputs
     give equal mixes.
     """
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
     uniform = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
     rank = -F.log(uniform) / F.greatest(F.coalesce(F.col(weight), F.lit(0.05)), F.lit(1e-6))
-    docs = docs.drop("source_size", "target", "taken").withColumn("__rank", rank)
-    docs = docs.withColumn("__bin", F.floor(F.log("__rank") * BINS_PER_E))
+    docs = docs.select(*kept).withColumn("__rank", rank).withColumn("__bin", F.floor(F.log("__rank") * BINS_PER_E))
 
     bins = stage(docs.groupBy("source", "__bin").agg(F.sum(size).alias("__words")), "mix-bins")
     sources = source_targets(bins.groupBy("source").agg(F.sum("__words").alias("source_size")))
-    sources = sources.withColumn("__passes", F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0))))
-    sources = stage(
-        sources.withColumn("__left", F.floor(F.col("target") - F.col("__passes") * F.col("source_size")))
-        .withColumnRenamed("source", "__source"),
-        "mix-sources",
-    )
+    passes = F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0)))
+    sources = sources.withColumn("__passes", passes).withColumn("__left", F.floor(F.col("target") - F.col("__passes") * F.col("source_size")))
+    sources = stage(sources.withColumnRenamed("source", "__source"), "mix-sources")
     of_source = F.col("source").eqNullSafe(F.col("__source"))
-    upto = F.sum("__words").over(Window.partitionBy("source").orderBy("__bin"))
-    last_bin = (
-        bins.withColumn("__upto", upto)
-        .join(sources, of_source)
-        .where(F.col("__upto") - F.col("__words") < F.col("__left"))
-        .groupBy("__source")
-        .agg(F.max(F.struct("__bin", F.col("__upto") - F.col("__words"))).alias("__last"))
-        .select(F.col("__source").alias("__s"), F.col("__last.__bin").alias("__last_bin"), F.col("__last.col2").alias("__before"))
-    )
-    budget = stage(sources.join(last_bin, F.col("__source").eqNullSafe(F.col("__s")), "left").drop("__s"), "mix-budgets")
-
-    joined = docs.join(budget, of_source)
-    at_end = F.coalesce(F.col("__bin") == F.col("__last_bin"), F.lit(False))
-    whole = F.when(F.col("__bin") < F.col("__last_bin"), F.col(size)).otherwise(0)
-    order = Window.partitionBy("source").orderBy("__rank", key, size).rowsBetween(Window.unboundedPreceding, -1)
-    room = F.col("__left") - F.col("__before") - F.coalesce(F.sum(size).over(order), F.lit(0))
-    part = F.greatest(F.lit(0), F.least(F.col(size), room))
-    picked = joined.where(~at_end).withColumn("__extra", whole).unionByName(joined.where(at_end).withColumn("__extra", part))
-    taken = (F.col("__passes") * F.col(size) + F.col("__extra")).cast("long")
-    return picked.withColumn("taken", taken).select(*[c for c in docs.columns if not c.startswith("__")], "source_size", "target", "taken")
+
+    # The bin, then the key in it, at which each budget ends.
+    upto = lambda order: F.sum("__words").over(Window.partitionBy("source").orderBy(order)) - F.col("__words")
+    ending = bins.withColumn("__before", upto("__bin")).join(sources, of_source).where("__before < __left and __before + __words >= __left")
+    ending = ending.select("__source", "__bin", "__before", "__left").withColumnRenamed("__bin", "__last")
+    ranks = docs.join(ending, of_source & (F.col("__bin") == F.col("__last"))).groupBy("source", "__before", "__left", "__rank").agg(F.sum(size).alias("__words"))
+    room = F.col("__left") - F.col("__before") - upto("__rank")
+    last = ranks.withColumn("__room", room).where("__room > 0 and __room <= __words").select("source", F.col("__rank").alias("__cut"), (F.col("__room") / F.col("__words")).alias("__part"))
+    last = last.withColumnRenamed("source", "__s")
+    budget = stage(sources.join(last, F.col("__source").eqNullSafe(F.col("__s")), "left").drop("__s"), "mix-budgets")
+
+    extra = F.when(F.col("__rank") < F.col("__cut"), F.col(size)).when(F.col("__rank") == F.col("__cut"), F.floor(F.col(size) * F.col("__part"))).otherwise(0)
+    taken = (F.col("__passes") * F.col(size) + extra).cast("long")
+    return docs.join(budget, of_source).select(*kept, "source_size", "target", taken.alias("taken"))
 
 
 def with_words(docs: DataFrame) -> DataFrame:

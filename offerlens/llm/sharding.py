@@ -79,12 +79,11 @@ def _cuts(placed: DataFrame, n_dims: int, spans: list[int]) -> DataFrame:
         )
     )
     run = Window.partitionBy("__first").orderBy("__bin")
-    crossing = stage(
+    crossing = (
         coarse.join(widest, ["__first", "__dim"])
         .withColumn("__upto", F.sum("__bytes").over(run))
         .where((F.col("__upto") >= F.col("__goal")) & (F.col("__upto") - F.col("__bytes") < F.col("__goal")))
-        .select("__first", "__dim", "__left", "__goal", "__bin", (F.col("__upto") - F.col("__bytes")).alias("__below")),
-        "kd-crossing",
+        .select("__first", "__dim", "__left", "__goal", "__bin", (F.col("__upto") - F.col("__bytes")).alias("__below"))
     )
     key = F.element_at("__keys", F.col("__dim"))
     fine = (
