@@ -18,7 +18,7 @@ SHARDS = 40
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality.with_quality(docs, model).where(F.col("score") >= quality.MIN_SCORE).select(*docs.columns)
+    return quality.with_quality(docs, model, name="__quality").where(F.col("__quality") >= quality.MIN_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    return mixing.mixed_documents(docs).select(*docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,9 +97,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Passes over a source are whole, so only the document at the end of a budget is
     rounded.  Documents without words are kept once.
     """
-    taken = mix_sources(with_words(docs), "__size", "__weight")
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("__row"))
+    taken = mix_sources(with_words(rows), "__size", "__weight")
     times = F.when(F.col("__size") > 0, F.round(F.col("taken") / F.col("__size"))).otherwise(1).cast("int")
-    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select("__row.*")
 
 
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -181,15 +181,15 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([labels.cast(pa.int32()), pa.array(list(describe(texts)), pa.list_(pa.float64()))], ["label", "features"])
 
 
-def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``score`` (0 to 1, higher is better); null texts count as empty."""
+def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name`` (0 to 1, higher is better); null texts count as empty."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         found = [model.predict(describe([(t or "").encode() for t in texts[a : a + 500]])) for a in range(0, len(texts), 500)]
         return pd.Series(np.concatenate([*found, np.empty(0)]))
 
-    return docs.withColumn("score", score(text))
+    return docs.withColumn(name, score(text))
 
 
 def document_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
