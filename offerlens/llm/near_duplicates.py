@@ -5,7 +5,9 @@ into bins, and the smallest hash of each bin is a sketch; empty bins borrow from
 others (optimal densification).  Documents whose sketches agree in a band of bins
 share a bucket.  Each bucket proposes a star of pairs around one of its members,
 so the number of pairs grows with the bucket's size, not its square.  A pair
-counts once the full shingle sets confirm it.
+counts once the full shingle sets confirm it.  Buckets whose members are then
+still in different groups propose further stars, until every such member has
+been compared with all others, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 # The bins from which an empty bin borrows, in order.
 _LENDERS = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
-# Stars proposed by each bucket, each around another member.
-STARS = 3
+# A bucket first proposes one star, around its most central member.  While its members
+# are in different groups, it proposes about this many more, and each time more by this factor.
+FIRST_STARS, STAR_GROWTH = 4, 8
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -84,24 +87,37 @@ def _itself(shingles: np.ndarray) -> np.ndarray:
     return shingles
 
 
-def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The smallest node that each node reaches: (node, label).
+def connected(links: DataFrame) -> DataFrame | None:
+    """One label for each group of nodes that links (a, b) join: (node, label), or None without links.
 
-    Labels spread over links (a, b) and jump to their own label, until none
-    changes; each round starts from a written table.
+    Every node hooks onto its smallest neighbour and the links then join what
+    their ends hooked onto.  The graph shrinks until no link is left.
     """
-    both = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stage(nodes.select("node", F.col("node").alias("label")), "labels")
+    found = None
     while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        spread = labels.join(near, labels.node == near.a, "left").select("node", "label", F.least("label", "near").alias("new"))
-        spread = stage(spread, "spread")
-        onward = spread.select(F.col("node").alias("at"), F.col("new").alias("onward"))
-        moved = spread.join(onward, spread.new == onward["at"]).select("node", F.col("label").alias("old"), F.least("new", "onward").alias("label"))
-        moved = stage(moved, "labels")
-        if moved.where("label != old").isEmpty():
-            return moved.select("node", "label")
-        labels = moved.select("node", "label")
+        links = links.where("a != b")
+        links = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+        if links.isEmpty():
+            return found
+        nearest = links.groupBy("a").agg(F.min("b").alias("b"))
+        hooks = stage(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("label")), "hooks")
+        ends = [hooks.select(F.col("node").alias(end), F.col("label").alias(f"to_{end}")) for end in "ab"]
+        links = links.where("a < b").join(ends[0], "a").join(ends[1], "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        found = hooks if found is None else relabelled(found, hooks)
+
+
+def relabelled(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the label that ``found`` gives to their present one, if any."""
+    onward = found.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+    return rows.join(onward, "label", "left").withColumn("label", F.coalesce("onward", "label")).select(*rows.columns)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    left, right = (sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("hashes").alias(f"set_{x}")) for x in "ab")
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    similar = (100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(right, "b").join(left, "a").where(similar).select(*pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -126,7 +142,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     members = stage(placed.join(shared, "bucket"), "buckets")
     # The text from which the others were made shares most buckets with most others.
     central = members.groupBy("node").agg(F.sum("members").alias("central"))
-    members = stage(members.drop("members").join(central, "node"), "members")
+    # Nodes take their turn as centres in the same order everywhere, so few pairs meet in two turns.
+    turn = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2.0**40 * F.col("members")
+    waiting = members.join(central, "node").select("bucket", "node", "n_shingles", "central", turn.alias("turn"), F.col("node").alias("label"))
 
     authors = nodes.join(central, "node", "left_semi").select("id", "node")
     texts = named.join(authors.select("id").distinct(), "id", "left_semi")
@@ -134,22 +152,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = stage(sets.dropDuplicates(["node"]).select("node", "n_shingles", "hashes"), "shingles")
 
     labels = nodes.select("node", F.col("node").alias("label"))
-    links = None
-    for star in range(STARS):
-        order = F.col("central") if star == 0 else F.xxhash64("node", "bucket", F.lit(star))
-        labelled = members.join(labels, "node")
-        centre = labelled.groupBy("bucket").agg(F.max(F.struct(order, "node", "n_shingles", "label")).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
+    turns = 0
+    while True:
+        # A bucket is settled once its waiting members are all in one group.
+        groups = waiting.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("central", "node")).alias("first"))
+        waiting = stage(waiting.join(groups.where("low != high"), "bucket").drop("low", "high"), "waiting")
+        if waiting.isEmpty():
+            break
+        centres = waiting.where(F.col("turn") < turns if turns else F.col("node") == F.col("first.node"))
+        centres = centres.select("bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("label").alias("label_a"))
         pairs = (
-            labelled.join(centre.where("low != high"), "bucket")
-            .where(f"label != centre.label and 100 * least(n_shingles, centre.n_shingles) >= {percent} * greatest(n_shingles, centre.n_shingles)")
-            .select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+            waiting.join(centres, "bucket")
+            .where(f"label != label_a and 100 * least(n_shingles, n_a) >= {percent} * greatest(n_shingles, n_a)")
+            .select("a", F.col("node").alias("b"), "label_a", F.col("label").alias("label_b"))
             .distinct()
         )
-        left, right = (sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        confirmed = stage(stage(pairs, "pairs").join(right, "b").join(left, "a").where((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "confirmed")
-        links = confirmed if links is None else links.union(confirmed)
-        labels = connected(nodes, links)
+        confirmed = _confirmed(stage(pairs, "pairs"), sets, percent)
+        found = connected(confirmed.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        # Centres have met all members of their bucket.
+        waiting = waiting.where(F.col("turn") >= turns).drop("first")
+        if found is not None:
+            found = stage(found, "found")
+            labels, waiting = relabelled(labels, found), relabelled(waiting, found)
+        turns = turns * STAR_GROWTH or FIRST_STARS
+    labels = stage(labels, "labels")
 
     lowest = nodes.join(labels, "node").groupBy("label").agg(F.min("id").alias("component_id"))
     groups = labels.join(lowest, "label").select("node", "component_id")
