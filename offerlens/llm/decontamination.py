@@ -1,9 +1,11 @@
 """Benchmark decontamination that also finds re-parameterised questions.
 
 Numbers, units and names of documents and benchmark items become typed
-placeholders.  Windows of the resulting templates are joined by hash.  Where a
-document follows an item's template, the values in its slots must replace the
-item's values consistently: the same value by the same value throughout.
+placeholders.  Windows of the resulting templates are joined by hash.  Matches of
+neighbouring shifts between document and item form a chain, so words added or left
+out do not hide a copy; around them runs of a few words count as well.  The values in a
+document's slots should replace the item's values consistently, the same value by
+the same value: each further counterpart of a value takes a word off the match.
 """
 
 from __future__ import annotations
@@ -17,8 +19,13 @@ from offerlens.llm.tables import read_table, stage
 WINDOW = 8
 # Literal words that a window needs; fewer say nothing about its origin.
 MIN_LITERALS = 4
-# A match covers half an item, or this many windows of it.
-MIN_COVERAGE, LONG_MATCH = 0.5, 13
+# A match covers this many words of an item, or half of them and EXTRA more.
+LONG_MATCH, EXTRA = 20, 3
+# Matches whose shifts differ by at most GAP belong together.  Near them, runs of
+# RUN words count whose shift differs by at most DRIFT.
+GAP, RUN, DRIFT = 16, 3, 3
+# Codes of numbers, names and units in a template; words have their hash.
+NUMBER, PERSON, UNIT = 0, 1, 2
 
 # Words that are units where they follow a number.
 UNITS = (
@@ -39,26 +46,57 @@ def tokens(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(marked, F.lit("")), F.lit(TOKEN), F.lit(0))
 
 
+def is_slot(code: Column) -> Column:
+    return code.between(NUMBER, UNIT)
+
+
 def template(words: str) -> Column:
-    """The words with numbers, units and names replaced by ``#``, ``~`` and ``@``."""
+    """Hashes of the words, with one code each for all numbers, names and units."""
     numeric = lambda w: F.substring(w, 1, 1).between("0", "9")
 
-    def placeholder(word: Column, i: Column) -> Column:
+    def code(word: Column, i: Column) -> Column:
         after_number = F.coalesce(numeric(F.get(F.col(words), i - 1)), F.lit(False))
         return (
-            F.when(numeric(word), "#")
-            .when(F.startswith(word, F.lit(NAME_MARK)), "@")
-            .when(word.isin(UNITS) & after_number, "~")
-            .otherwise(word)
+            F.when(numeric(word), F.lit(NUMBER).cast("long"))
+            .when(F.startswith(word, F.lit(NAME_MARK)), F.lit(PERSON).cast("long"))
+            .when(word.isin(UNITS) & after_number, F.lit(UNIT).cast("long"))
+            .otherwise(F.xxhash64(word))
         )
 
-    return F.transform(words, placeholder)
+    return F.transform(words, code)
+
+
+def window_words(n: Column) -> Column:
+    """Length of the windows of an item with ``n`` words: one stays whole when a word is added or left out."""
+    return F.when(n >= 2 * WINDOW, WINDOW).when(n >= 12, 6).when(n >= WINDOW, 4).otherwise(n)
+
+
+def windows(texts: DataFrame, lengths: Column) -> DataFrame:
+    """Add the place ``__at`` and the hash of every window of ``__codes`` with one of the lengths."""
+    placed = texts.withColumn("__length", F.explode(lengths)).where(F.size("__codes") >= F.col("__length"))
+    placed = placed.withColumn("__at", F.explode(F.sequence(F.lit(0), F.size("__codes") - F.col("__length"))))
+    return placed.withColumn("__hash", F.xxhash64(F.slice("__codes", F.col("__at") + 1, F.col("__length"))))
 
 
-def windows(slots: str) -> Column:
-    """Hashes of all windows; a shorter text is one window."""
-    n = F.greatest(F.size(slots) - WINDOW + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.slice(slots, i, WINDOW)))
+def aligned(pairs: DataFrame) -> DataFrame:
+    """Add ``__shift``: for each item word its distance to the same word of the document, or null.
+
+    A word counts where a run of RUN words agrees at one of ``__shifts``, word for
+    word or else by template with at least one literal word.
+    """
+    run = F.least(F.lit(RUN), F.size("__item"))
+
+    def agree(ours: str, theirs: str, i: Column) -> Column:
+        same = lambda s: (i + s >= 0) & (F.slice(ours, F.greatest(i + s, F.lit(0)) + 1, run) == F.slice(theirs, i + 1, run))
+        return F.get(F.filter("__shifts", same), F.lit(0))
+
+    literal = lambda i: F.exists(F.slice("__slots", i + 1, run), lambda c: ~is_slot(c))
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("__item") - run),
+        lambda i: F.coalesce(agree("__words", "__item", i), F.when(literal(i), agree("__codes", "__slots", i))),
+    )
+    covering = lambda i: F.coalesce(*[F.get("__runs", i - k) for k in reversed(range(RUN))])
+    return pairs.withColumn("__runs", runs).withColumn("__shift", F.transform("__item", lambda _, i: covering(i)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,53 +104,63 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     ``benchmark`` has item_id and text.  Returns one row for each document and
     item: key, item_id, first_word (where the passage starts), coverage (share
-    of the item's windows found), n_slots, changed_slots and verbatim.  Null or
-    empty texts hold nothing.  An item shorter than a window is found only as a
-    whole document.  Items with equal texts are each reported; of repeated
-    document ids the best match is reported once.
+    of the item's words found), n_slots, changed_slots and verbatim (no slot
+    changed).  Null or empty texts hold nothing.  An item shorter than a window is
+    found only as a whole document.  Items with equal texts are each reported; of
+    repeated document ids the best match is reported once.
     """
-    items = benchmark.select("item_id", F.col("text").alias("__text")).withColumn("__item", tokens("__text"))
-    items = items.withColumn("__slots", template("__item")).where(F.size("__item") > 0)
-    literal = F.size(F.filter(F.slice("__slots", F.col("__at") + 1, WINDOW), lambda w: ~w.isin("#", "~", "@")))
-    wanted = (
-        items.select("item_id", "__slots", F.posexplode(windows("__slots")).alias("__at", "__hash"))
-        .where(literal >= F.least(F.lit(MIN_LITERALS), F.size("__slots")))
-        .select("item_id", "__at", "__hash")
-    )
-    wanted = stage(wanted.withColumn("__of", F.count("*").over(Window.partitionBy("item_id"))), "benchmark-windows")
-    items = stage(items.select("item_id", "__item", "__slots"), "benchmark-templates")
-
+    items = benchmark.select("item_id", tokens("text").alias("__item")).where(F.size("__item") > 0)
+    items = stage(items.withColumn("__slots", template("__item")), "benchmark-templates")
+    length = window_words(F.size("__slots"))
+    lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW]
+    literals = F.size(F.filter(F.slice("__codes", F.col("__at") + 1, F.col("__length")), lambda c: ~is_slot(c)))
+    wanted = windows(items.withColumn("__codes", F.col("__slots")), F.array(length)).where(literals >= F.least(F.lit(MIN_LITERALS), "__length"))
+    short = F.when(F.size("__slots") < WINDOW, F.size("__slots"))
+    wanted = stage(wanted.select("item_id", F.col("__at").alias("__from"), "__hash", short.alias("__whole")), "benchmark-windows")
+
+    coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words")).select("__key", template("__words").alias("__codes"))
+    by_shift = Window.partitionBy("__key", "item_id").orderBy("__s")
+    apart = F.coalesce(F.col("__s") - F.lag("__s").over(by_shift) > GAP, F.lit(False)).cast("int")
+    drifts = F.array(*[F.lit(d) for k in range(1, DRIFT + 1) for d in (k, -k)])
+    near = F.flatten(F.transform(drifts, lambda d: F.transform("__seeds", lambda s: s + d)))
     found = (
-        docs.select(F.col(key).alias("__key"), tokens(text).alias("__words"))
-        .select("__key", template("__words").alias("__t"))
-        .select("__key", F.posexplode(windows("__t")).alias("__pos", "__hash"))
+        windows(coded, F.array(*map(F.lit, lengths)))
+        .select("__key", "__at", "__hash", F.size("__codes").alias("__size"))
         .join(wanted, "__hash")
-        .groupBy("__key", "item_id", "__of", (F.col("__pos") - F.col("__at")).alias("__shift"))
-        .agg(F.countDistinct("__at").alias("__n"), F.min("__at").alias("__from"), F.max("__at").alias("__to"))
-        .where((F.col("__n") >= MIN_COVERAGE * F.col("__of")) | (F.col("__n") >= LONG_MATCH))
+        .where("__whole is null or __whole = __size")
+        .groupBy("__key", "item_id", (F.col("__at") - F.col("__from")).alias("__s"))
+        .agg(F.count("*").alias("__n"))
+        .withColumn("__apart", apart)
+        .withColumn("__chain", F.sum("__apart").over(by_shift))
+        .groupBy("__key", "item_id", "__chain")
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("__n"), "__s")))["__s"].alias("__seeds"))
+        .select("__key", "item_id", F.array_distinct(F.concat("__seeds", near)).alias("__shifts"))
     )
     found = stage(found, "template-matches")
 
-    span = F.sequence(F.col("__from") + 1, F.least(F.col("__to") + WINDOW, F.size("__slots")))
-    slots = F.filter(span, lambda i: F.element_at("__slots", i).isin("#", "~", "@"))
-    filled = F.transform(
-        slots, lambda i: F.struct(F.element_at("__item", i).alias("item"), F.get("__words", i + F.col("__shift") - 1).alias("doc"))
-    )
-    # Every value of the item has one counterpart in the document.
-    consistent = F.size(F.array_distinct("__filled")) == F.size(F.array_distinct(F.col("__filled.item")))
-    changed = F.size(F.filter("__filled", lambda s: ~s["item"].eqNullSafe(s["doc"])))
-    best = F.max(F.struct("coverage", -F.col("changed_slots"), -F.col("first_word"), "n_slots"))
-    return (
+    pairs = (
         docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
         .join(found, "__key")
-        .join(items, "item_id")
         .withColumn("__words", tokens("__text"))
-        .withColumn("__filled", filled)
-        .where(consistent)
-        .select(
-            F.col("__key").alias(key), "item_id", (F.col("__shift") + F.col("__from")).alias("first_word"),
-            (F.col("__n") / F.col("__of")).alias("coverage"), F.size("__filled").alias("n_slots"), changed.alias("changed_slots"),
-        )
+        .withColumn("__codes", template("__words"))
+        .join(items, "item_id")
+    )
+    places = F.sequence(F.lit(0), F.size("__item") - 1)
+    slots = F.filter(places, lambda i: F.get("__shift", i).isNotNull() & is_slot(F.get("__slots", i)))
+    filled = F.transform(slots, lambda i: F.struct(F.get("__item", i).alias("item"), F.get("__words", i + F.get("__shift", i)).alias("doc")))
+    starts = F.filter(F.transform("__shift", lambda s, i: s + i), lambda at: at.isNotNull())
+    further = F.size(F.array_distinct("__filled")) - F.size(F.array_distinct(F.col("__filled.item")))
+    changed = F.size(F.filter("__filled", lambda s: ~s["item"].eqNullSafe(s["doc"])))
+    matches = aligned(pairs).withColumn("__filled", filled).select(
+        F.col("__key").alias(key), "item_id", F.array_min(starts).alias("first_word"), F.size("__item").alias("__of"),
+        (F.size(starts) - further).alias("__n"), F.size("__filled").alias("n_slots"), changed.alias("changed_slots"),
+    )
+    # Written first: a condition on the counts would be computed anew inside them.
+    matches = stage(matches, "aligned-matches")
+    enough = F.least(F.col("__of"), F.lit(LONG_MATCH), F.ceil(F.col("__of") / 2) + EXTRA)
+    best = F.max(F.struct((F.col("__n") / F.col("__of")).alias("coverage"), -F.col("changed_slots"), -F.col("first_word"), "n_slots"))
+    return (
+        matches.where(F.col("__n") >= enough)
         .groupBy(key, "item_id")
         .agg(best.alias("__best"))
         .select(

@@ -90,6 +90,21 @@ def test_leaks_are_found_verbatim_and_with_other_values(spark):
     assert not {2, 3, 4} & {d for d, _ in got}
 
 
+def leaks(spark, item: str, *passages: str) -> list[int]:
+    """Places of the made-up passages, each inside a longer text, that hold the item."""
+    rows = [(i, f"{' '.join(WORDS[:9])}. {p} {' '.join(WORDS[5:])}") for i, p in enumerate(passages)]
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect())
+
+
+def test_leaks_with_a_word_added_or_left_out(spark):
+    item = "a train leaves the old station at noon and reaches the coast after crossing two long valleys"
+    added = item.replace("noon", "noon sharp")
+    left_out = item.replace("noon ", "")
+    half = "a train leaves the old station at noon " + " ".join(WORDS)
+    assert leaks(spark, item, item, added, left_out, half) == [0, 1, 2]
+
+
 def test_licence_names_and_notices(spark):
     rows = [
         (0, "Released under the MIT License; see CC-BY and the GNU General Public License."), (1, None), (2, "mit licenses by cc"),
