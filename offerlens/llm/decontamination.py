@@ -34,16 +34,24 @@ UNITS = (
     "percent degree degrees dollar dollars euro euros cent cents pound pounds"
 ).split()
 
-# A capitalised word inside a sentence; the mark before it survives lower-casing.
-NAME = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
-NAME_MARK = "\u0001"
-TOKEN = NAME_MARK + r"?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+# A run of capitalised words is one token, wherever it stands.
+NAME = r"\p{Lu}\p{Ll}\p{L}*"
+TOKEN = rf"{NAME}(?:\s+{NAME})*|\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*"
 
 
 def tokens(text: str) -> Column:
-    """Lower-cased words and numbers of a text, names marked."""
-    marked = F.lower(F.regexp_replace(F.col(text), NAME, NAME_MARK))
-    return F.regexp_extract_all(F.coalesce(marked, F.lit("")), F.lit(TOKEN), F.lit(0))
+    """Words, numbers and names of a text; a name may have several words."""
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0))
+
+
+def is_name(word: Column) -> Column:
+    first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
+    return (first != F.lower(first)) & (second != F.upper(second))
+
+
+def plain(word: Column) -> Column:
+    """A token in lower case, the words of a name one space apart."""
+    return F.lower(F.when(is_name(word), F.regexp_replace(word, r"\s+", " ")).otherwise(word))
 
 
 def is_slot(code: Column) -> Column:
@@ -58,9 +66,9 @@ def template(words: str) -> Column:
         after_number = F.coalesce(numeric(F.get(F.col(words), i - 1)), F.lit(False))
         return (
             F.when(numeric(word), F.lit(NUMBER).cast("long"))
-            .when(F.startswith(word, F.lit(NAME_MARK)), F.lit(PERSON).cast("long"))
+            .when(is_name(word), F.lit(PERSON).cast("long"))
             .when(word.isin(UNITS) & after_number, F.lit(UNIT).cast("long"))
-            .otherwise(F.xxhash64(word))
+            .otherwise(F.xxhash64(F.lower(word)))
         )
 
     return F.transform(words, code)
@@ -104,22 +112,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     ``benchmark`` has item_id and text.  Returns one row for each document and
     item: key, item_id, first_word (where the passage starts), coverage (share
-    of the item's words found), n_slots, changed_slots and verbatim (no slot
+    of the item's words found, a name being one), n_slots, changed_slots and verbatim (no slot
     changed).  Null or empty texts hold nothing.  An item shorter than a window is
     found only as a whole document.  Items with equal texts are each reported; of
     repeated document ids the best match is reported once.
     """
-    items = benchmark.select("item_id", tokens("text").alias("__item")).where(F.size("__item") > 0)
-    items = stage(items.withColumn("__slots", template("__item")), "benchmark-templates")
+    # Texts without capitals have no names, so each item is sought in lower case as well.
+    items = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("__text")).select("item_id", tokens("__text").alias("__item"))
+    items = items.select("item_id", F.transform("__item", plain).alias("__item"), template("__item").alias("__slots")).where(F.size("__item") > 0)
+    items = stage(items.distinct().withColumn("__version", F.xxhash64("__item", "__slots")), "benchmark-templates")
     length = window_words(F.size("__slots"))
     lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW]
     literals = F.size(F.filter(F.slice("__codes", F.col("__at") + 1, F.col("__length")), lambda c: ~is_slot(c)))
     wanted = windows(items.withColumn("__codes", F.col("__slots")), F.array(length)).where(literals >= F.least(F.lit(MIN_LITERALS), "__length"))
     short = F.when(F.size("__slots") < WINDOW, F.size("__slots"))
-    wanted = stage(wanted.select("item_id", F.col("__at").alias("__from"), "__hash", short.alias("__whole")), "benchmark-windows")
+    wanted = stage(wanted.select("item_id", "__version", F.col("__at").alias("__from"), "__hash", short.alias("__whole")), "benchmark-windows")
 
     coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words")).select("__key", template("__words").alias("__codes"))
-    by_shift = Window.partitionBy("__key", "item_id").orderBy("__s")
+    by_shift = Window.partitionBy("__key", "item_id", "__version").orderBy("__s")
     apart = F.coalesce(F.col("__s") - F.lag("__s").over(by_shift) > GAP, F.lit(False)).cast("int")
     drifts = F.array(*[F.lit(d) for k in range(1, DRIFT + 1) for d in (k, -k)])
     near = F.flatten(F.transform(drifts, lambda d: F.transform("__seeds", lambda s: s + d)))
@@ -128,13 +138,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         .select("__key", "__at", "__hash", F.size("__codes").alias("__size"))
         .join(wanted, "__hash")
         .where("__whole is null or __whole = __size")
-        .groupBy("__key", "item_id", (F.col("__at") - F.col("__from")).alias("__s"))
+        .groupBy("__key", "item_id", "__version", (F.col("__at") - F.col("__from")).alias("__s"))
         .agg(F.count("*").alias("__n"))
         .withColumn("__apart", apart)
         .withColumn("__chain", F.sum("__apart").over(by_shift))
-        .groupBy("__key", "item_id", "__chain")
+        .groupBy("__key", "item_id", "__version", "__chain")
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("__n"), "__s")))["__s"].alias("__seeds"))
-        .select("__key", "item_id", F.array_distinct(F.concat("__seeds", near)).alias("__shifts"))
+        .select("__key", "item_id", "__version", F.array_distinct(F.concat("__seeds", near)).alias("__shifts"))
     )
     found = stage(found, "template-matches")
 
@@ -142,17 +152,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
         .join(found, "__key")
         .withColumn("__words", tokens("__text"))
-        .withColumn("__codes", template("__words"))
-        .join(items, "item_id")
+        .withColumns({"__codes": template("__words"), "__words": F.transform("__words", plain)})
+        .join(items, ["item_id", "__version"])
     )
     places = F.sequence(F.lit(0), F.size("__item") - 1)
     slots = F.filter(places, lambda i: F.get("__shift", i).isNotNull() & is_slot(F.get("__slots", i)))
     filled = F.transform(slots, lambda i: F.struct(F.get("__item", i).alias("item"), F.get("__words", i + F.get("__shift", i)).alias("doc")))
     starts = F.filter(F.transform("__shift", lambda s, i: s + i), lambda at: at.isNotNull())
     further = F.size(F.array_distinct("__filled")) - F.size(F.array_distinct(F.col("__filled.item")))
-    changed = F.size(F.filter("__filled", lambda s: ~s["item"].eqNullSafe(s["doc"])))
+    # A name at the edge of a longer run of capitalised words is unchanged.
+    kept = lambda s: F.contains(F.concat(F.lit(" "), s["doc"], F.lit(" ")), F.concat(F.lit(" "), s["item"], F.lit(" ")))
+    changed = F.size(F.filter("__filled", lambda s: ~kept(s)))
+    before = F.array_join(F.slice("__words", 1, F.array_min(starts)), " ")
+    first_word = F.when(before == "", 0).otherwise(F.regexp_count(before, F.lit(" ")) + 1)
     matches = aligned(pairs).withColumn("__filled", filled).select(
-        F.col("__key").alias(key), "item_id", F.array_min(starts).alias("first_word"), F.size("__item").alias("__of"),
+        F.col("__key").alias(key), "item_id", first_word.alias("first_word"), F.size("__item").alias("__of"),
         (F.size(starts) - further).alias("__n"), F.size("__filled").alias("n_slots"), changed.alias("changed_slots"),
     )
     # Written first: a condition on the counts would be computed anew inside them.

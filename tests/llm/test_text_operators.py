@@ -105,6 +105,12 @@ def test_leaks_with_a_word_added_or_left_out(spark):
     assert leaks(spark, item, item, added, left_out, half) == [0, 1, 2]
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 3 apples. Tom eats 2 of them. How many apples does Tom have left?"
+    anna = "Anna has 7 apples. Anna eats 4 of them. How many apples does Anna have left?"
+    assert leaks(spark, item, item, anna, anna.replace("Anna", "Mary Ann"), item.lower(), item.upper()) == [0, 1, 2, 3, 4]
+
+
 def test_licence_names_and_notices(spark):
     rows = [
         (0, "Released under the MIT License; see CC-BY and the GNU General Public License."), (1, None), (2, "mit licenses by cc"),
