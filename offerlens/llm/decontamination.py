@@ -113,9 +113,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``benchmark`` has item_id and text.  Returns one row for each document and
     item: key, item_id, first_word (where the passage starts), coverage (share
     of the item's words found, a name being one), n_slots, changed_slots and verbatim (no slot
-    changed).  Null or empty texts hold nothing.  An item shorter than a window is
-    found only as a whole document.  Items with equal texts are each reported; of
-    repeated document ids the best match is reported once.
+    changed).  Null or empty texts hold nothing.  An item of fewer than WINDOW words
+    must be there as a whole; one of a word or two is found in every text that has them.
+    Items with equal texts are each reported; of repeated document ids the best
+    match is reported once.
     """
     # Texts without capitals have no names, so each item is sought in lower case as well.
     items = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("__text")).select("item_id", tokens("__text").alias("__item"))
@@ -125,8 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW]
     literals = F.size(F.filter(F.slice("__codes", F.col("__at") + 1, F.col("__length")), lambda c: ~is_slot(c)))
     wanted = windows(items.withColumn("__codes", F.col("__slots")), F.array(length)).where(literals >= F.least(F.lit(MIN_LITERALS), "__length"))
-    short = F.when(F.size("__slots") < WINDOW, F.size("__slots"))
-    wanted = stage(wanted.select("item_id", "__version", F.col("__at").alias("__from"), "__hash", short.alias("__whole")), "benchmark-windows")
+    wanted = stage(wanted.select("item_id", "__version", F.col("__at").alias("__from"), "__hash"), "benchmark-windows")
 
     coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words")).select("__key", template("__words").alias("__codes"))
     by_shift = Window.partitionBy("__key", "item_id", "__version").orderBy("__s")
@@ -135,9 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     near = F.flatten(F.transform(drifts, lambda d: F.transform("__seeds", lambda s: s + d)))
     found = (
         windows(coded, F.array(*map(F.lit, lengths)))
-        .select("__key", "__at", "__hash", F.size("__codes").alias("__size"))
+        .select("__key", "__at", "__hash")
         .join(wanted, "__hash")
-        .where("__whole is null or __whole = __size")
         .groupBy("__key", "item_id", "__version", (F.col("__at") - F.col("__from")).alias("__s"))
         .agg(F.count("*").alias("__n"))
         .withColumn("__apart", apart)

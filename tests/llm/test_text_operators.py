@@ -111,6 +111,11 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert leaks(spark, item, item, anna, anna.replace("Anna", "Mary Ann"), item.lower(), item.upper()) == [0, 1, 2, 3, 4]
 
 
+def test_leaks_of_items_shorter_than_a_window(spark):
+    item = "What is the capital of France?"
+    assert leaks(spark, item, item, "What is the size of France?") == [0]
+
+
 def test_licence_names_and_notices(spark):
     rows = [
         (0, "Released under the MIT License; see CC-BY and the GNU General Public License."), (1, None), (2, "mit licenses by cc"),
