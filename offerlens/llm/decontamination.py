@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from offerlens.llm.tables import read_table, stage
 
 WINDOW = 8
-# Literal words that a window needs; fewer say nothing about its origin.
+# Literal words that a window needs to match by template; with fewer it matches word for word.
 MIN_LITERALS = 4
 # A match covers this many words of an item, or half of them and EXTRA more.
 LONG_MATCH, EXTRA = 20, 3
@@ -80,10 +80,18 @@ def window_words(n: Column) -> Column:
 
 
 def windows(texts: DataFrame, lengths: Column) -> DataFrame:
-    """Add the place ``__at`` and the hash of every window of ``__codes`` with one of the lengths."""
+    """Add the place ``__at`` and the hash of every window with one of the lengths.
+
+    ``texts`` has ``__codes``, the template, and ``__exact``, the hashes of the words.
+    """
     placed = texts.withColumn("__length", F.explode(lengths)).where(F.size("__codes") >= F.col("__length"))
     placed = placed.withColumn("__at", F.explode(F.sequence(F.lit(0), F.size("__codes") - F.col("__length"))))
-    return placed.withColumn("__hash", F.xxhash64(F.slice("__codes", F.col("__at") + 1, F.col("__length"))))
+    window = lambda of: F.slice(of, F.col("__at") + 1, F.col("__length"))
+    literals = window("__codes")
+    for slot in (NUMBER, PERSON, UNIT):
+        literals = F.array_remove(literals, F.lit(slot).cast("long"))
+    by_template = F.size(literals) >= F.least(F.lit(MIN_LITERALS), "__length")
+    return placed.withColumn("__hash", F.when(by_template, F.xxhash64(window("__codes"))).otherwise(F.xxhash64(window("__exact"))))
 
 
 def aligned(pairs: DataFrame) -> DataFrame:
@@ -124,11 +132,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     items = stage(items.distinct().withColumn("__version", F.xxhash64("__item", "__slots")), "benchmark-templates")
     length = window_words(F.size("__slots"))
     lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW]
-    literals = F.size(F.filter(F.slice("__codes", F.col("__at") + 1, F.col("__length")), lambda c: ~is_slot(c)))
-    wanted = windows(items.withColumn("__codes", F.col("__slots")), F.array(length)).where(literals >= F.least(F.lit(MIN_LITERALS), "__length"))
+    exact = F.transform("__item", lambda w: F.xxhash64(w)).alias("__exact")
+    wanted = windows(items.select("*", F.col("__slots").alias("__codes"), exact), F.array(length))
     wanted = stage(wanted.select("item_id", "__version", F.col("__at").alias("__from"), "__hash"), "benchmark-windows")
 
-    coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words")).select("__key", template("__words").alias("__codes"))
+    coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words"))
+    coded = coded.select("__key", template("__words").alias("__codes"), F.transform("__words", lambda w: F.xxhash64(plain(w))).alias("__exact"))
     by_shift = Window.partitionBy("__key", "item_id", "__version").orderBy("__s")
     apart = F.coalesce(F.col("__s") - F.lag("__s").over(by_shift) > GAP, F.lit(False)).cast("int")
     drifts = F.array(*[F.lit(d) for k in range(1, DRIFT + 1) for d in (k, -k)])

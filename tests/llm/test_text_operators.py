@@ -116,6 +116,11 @@ def test_leaks_of_items_shorter_than_a_window(spark):
     assert leaks(spark, item, item, "What is the size of France?") == [0]
 
 
+def test_leaks_of_items_made_mostly_of_numbers(spark):
+    item = "What is 12 + 34 + 56 + 78 + 90 + 11?"
+    assert leaks(spark, item, item, "What is 13 + 35 + 57 + 79 + 91 + 12?") == [0]
+
+
 def test_licence_names_and_notices(spark):
     rows = [
         (0, "Released under the MIT License; see CC-BY and the GNU General Public License."), (1, None), (2, "mit licenses by cc"),
