@@ -15,10 +15,14 @@ from offerlens.llm.tables import read_table, stage
 SHARDS = 40
 
 
+def quality_model(spark: SparkSession, sf_dir: str) -> quality.AdditiveModel:
+    """The quality classifier, learned from the labelled documents of the folder."""
+    return quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality.with_quality(docs, model, name="__quality").where(F.col("__quality") >= quality.MIN_SCORE).select(*docs.columns)
+    return quality.with_quality(docs, quality_model(spark, sf_dir), name="__quality").where(F.col("__quality") >= quality.MIN_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +37,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    return mixing.mixed_documents(docs)
+    """Repeat or leave out documents, good ones rather repeated, so that each source has its share of the words."""
+    return mixing.mixed_documents(docs, quality_model(spark, sf_dir))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ scaled by quality, so better documents are likelier to be repeated once more.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from offerlens.llm import quality
 from offerlens.llm.tables import read_table, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,12 +20,6 @@ MAX_REPEATS = 3
 BINS_PER_E = 2048
 
 
-def letter_share(text: str = "text") -> Column:
-    """Sampling weight of a document: the share of its characters that are letters or spaces."""
-    odd = F.regexp_count(F.col(text), F.lit(r"[^\p{L}\s]"))
-    return F.coalesce(F.greatest(1 - odd / F.nullif(F.length(text), F.lit(0)), F.lit(0.05)), F.lit(0.05))
-
-
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Share the words of all sources by weights 1, 2, 3, 1, 2, 3, ...
 
@@ -85,26 +80,28 @@ def mix_sources(docs: DataFrame, size: str, weight: str, key: str = "doc_id", se
     return docs.join(budget, of_source).select(*kept, "source_size", "target", taken.alias("taken"))
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with their number of words and their sampling weight."""
+def with_words(docs: DataFrame, model: quality.AdditiveModel) -> DataFrame:
+    """``docs`` with their number of words and, as sampling weight, their quality score."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumns({"__size": words, "__weight": letter_share()})
+    return quality.with_quality(docs.withColumn("__size", words), model, name="__weight")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, model: quality.AdditiveModel) -> DataFrame:
     """The mix itself: each document as often as it is taken, rounded to whole documents.
 
     Passes over a source are whole, so only the document at the end of a budget is
     rounded.  Documents without words are kept once.
     """
     rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("__row"))
-    taken = mix_sources(with_words(rows), "__size", "__weight")
+    # Written first, so each text is scored once.
+    taken = mix_sources(stage(with_words(rows, model).drop("text"), "weighted-documents"), "__size", "__weight")
     times = F.when(F.col("__size") > 0, F.round(F.col("taken") / F.col("__size"))).otherwise(1).cast("int")
     return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select("__row.*")
 
 
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
-    docs = with_words(read_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    docs = with_words(docs, quality.train_quality_model(docs, read_table(spark, source_dir, "labels")))
     docs = stage(docs.select("doc_id", "source", F.col("__size").alias("size"), F.col("__weight").alias("weight")), "document-words")
     return mix_sources(docs, "size", "weight").select("doc_id", "size", "source_size", "target", "taken")

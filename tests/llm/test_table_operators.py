@@ -42,7 +42,9 @@ def test_shards_are_gapless_and_near_equal(docs, n_shards):
 
 
 def test_mix_meets_targets_and_repeats_itself(docs):
-    mix = lambda: mixing.mix_sources(mixing.with_words(docs.drop("taken")), "__size", "__weight")
+    described = quality.describe([(text or "").encode() for _, text, *_ in documents()])
+    model = quality.fit(described, np.arange(len(described)) % 2.0)
+    mix = lambda: mixing.mix_sources(mixing.with_words(docs.drop("taken"), model), "__size", "__weight")
     rows = mix().collect()
     assert sorted(rows, key=str) == sorted(mix().collect(), key=str)
     of = defaultdict(list)
@@ -57,6 +59,21 @@ def test_mix_meets_targets_and_repeats_itself(docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 4
 
 
+def test_mix_prefers_documents_of_high_quality(spark, tmp_path):
+    r = random.Random(2)
+    good = lambda: " ".join("".join(r.choices("aeiourstln", k=r.randint(2, 8))) for _ in range(30)) + "."
+    rows = [(i, good() if i % 2 else "same " * 30, "ab"[i // 2 % 2]) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    # Source a has more words than its target, so some of its documents are left out.
+    taken = [x.doc_id for x in mixing.source_mix_job(spark, str(tmp_path)).where("taken > 0").collect()]
+    mixed = [x.doc_id for x in corpus_pipeline.mix(spark, table, str(tmp_path)).collect()]
+    for ids in (taken, mixed):
+        assert {i for i, _, source in rows if source == "a" and i % 2} <= set(ids)
+        assert len(set(ids)) < 400
+
+
 def test_neighbours_against_all_inner_products(spark):
     r = np.random.default_rng(2)
     vectors = [x.tolist() for x in r.normal(size=(600, 8))]
