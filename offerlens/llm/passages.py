@@ -30,7 +30,8 @@ END = 255
 _PLACE = np.uint64((1 << 24) - 1)
 
 # What travels of each run of windows, and in how many bytes.  Text tells apart texts that share a document id.
-RUNS = {"anchor": 6, "string": 5, "doc": 8, "text": 2, "start": 4, "windows": 1}
+# Strings that repeat are known by their hash alone, so all of its bytes travel.
+RUNS = {"anchor": 6, "string": 8, "doc": 8, "text": 2, "start": 4, "windows": 1}
 STRINGS = {"anchor": 6, "doc": 8, "text": 2, "start": 4, "windows": 1}
 
 

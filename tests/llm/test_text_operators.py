@@ -7,6 +7,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from offerlens.llm import decontamination, licenses, near_duplicates, passages, pieces, urls
@@ -78,6 +79,13 @@ def test_passages_with_null_and_repeated_keys(spark):
     assert sorted((str(r.doc_id), bytes(r.kept).decode()) for r in got) == sorted([("7", long), ("7", long), ("7", "x" * 60), ("None", long), ("9", "a ")])
 
 
+@pytest.mark.parametrize(("other", "n_repeats"), [(5, 1), (5 + 2**40, 0), (5 - 2**63, 0)])
+def test_repeated_strings_agree_in_all_bits_of_their_hash(other, n_repeats):
+    runs = {"anchor": [1, 1], "string": [5, other], "doc": [0, 1], "text": [0, 0], "start": [0, 0], "windows": [1, 1]}
+    packed = passages.packed_rows({name: np.array(x) for name, x in runs.items()}, passages.RUNS, 1)
+    assert sum(b.num_rows for b in passages._repeats(iter([packed]))) == n_repeats
+
+
 def test_leaks_are_found_verbatim_and_with_other_values(spark):
     item = "A baker in Paris sells 12 rolls every hour for 3 euros and wants to know how much he earns in 8 hours of work"
     other = "A baker in Rome sells 15 rolls every hour for 4 euros and wants to know how much he earns in 9 hours of work"
