@@ -5,9 +5,9 @@ into bins, and the smallest hash of each bin is a sketch; empty bins borrow from
 others (optimal densification).  Documents whose sketches agree in a band of bins
 share a bucket.  Each bucket proposes a star of pairs around one of its members,
 so the number of pairs grows with the bucket's size, not its square.  A pair
-counts once the full shingle sets confirm it.  Buckets whose members are then
-still in different groups propose further stars, until every such member has
-been compared with all others, so no link within a bucket is lost.
+counts once the full shingle sets confirm it.  Members of a star that are then
+still in different groups meet in blocks, where one matrix product compares all sets
+of two blocks.  So no link within a bucket is lost, and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 # The bins from which an empty bin borrows, in order.
 _LENDERS = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
-# A bucket first proposes one star, around its most central member.  While its members
-# are in different groups, it proposes about this many more, and each time more by this factor.
-FIRST_STARS, STAR_GROWTH = 4, 8
+# Shingles of the sets in one block, and columns of one matrix product.
+BLOCK_SHINGLES, COLUMNS = 1 << 18, 1 << 12
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -120,6 +119,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(similar).select(*pairs.columns)
 
 
+def _links_between(percent: int, tile: pa.Table) -> pa.Table:
+    """Links (a, b) of labels whose members have similar sets; each label names one of those that it is joined with."""
+    label, side, sizes = (tile[c].to_numpy() for c in ("label", "side", "n_shingles"))
+    hashes = tile["hashes"].combine_chunks()
+    of = np.repeat(np.arange(len(tile)), np.diff(hashes.offsets.to_numpy()))
+    _, column, often = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Shingles of a single text are in no intersection.
+    number = np.cumsum(often > 1) - 1
+    of, column = of[often[column] > 1], number[column[often[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    common = np.zeros((len(tile), len(tile)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (start, start + COLUMNS))
+        has = np.zeros((len(tile), COLUMNS), np.float32)
+        has[of[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    similar = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    # A tile of two blocks is about links between them.
+    similar &= (label[:, None] != label) & ((side[:, None] != side) | (side.max() == 0))
+    one, other = np.nonzero(similar)
+    lowest = np.minimum(label[one], label[other])
+    names, at = np.unique(np.concatenate([label[one], label[other]]), return_inverse=True)
+    ends = at.reshape(2, -1)
+    group = np.arange(len(names))
+    while (group[ends[0]] != group[ends[1]]).any():
+        lowest = np.minimum(group[ends[0]], group[ends[1]])
+        for end in ends:
+            np.minimum.at(group, group[end], lowest)
+        group = group[group]
+    return pa.table({"a": names, "b": names[group]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _late_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the labels of a star's members: (centre, node, n_shingles, label).
+
+    Members with the star's most frequent label need no comparison with each other, so
+    the work grows with the number of the others.
+    """
+    common = stars.groupBy("centre").agg(F.mode("label", True).alias("common"))
+    stars = stars.join(common, "centre").withColumn("linked", F.col("label") == F.col("common"))
+    blocks = lambda linked: F.ceil(F.sum(F.when(F.col("linked") == linked, F.col("n_shingles"))) / BLOCK_SHINGLES).cast("int")
+    sizes = stars.groupBy("centre").agg(blocks(True).alias("n_linked"), blocks(False).alias("n_others")).where("n_others > 0")
+    # Blocks 0 to n_others - 1 hold the others, the blocks that follow the linked members.
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("linked"), F.col("n_linked")).otherwise(F.col("n_others"))).cast("int")
+    block = F.when(F.col("linked"), F.col("n_others")).otherwise(0) + own
+    partners = F.when(F.col("linked"), F.col("n_others")).otherwise(F.col("n_others") + F.col("n_linked"))
+    tiled = stars.join(sizes, "centre").withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tiled = tiled.select("node", "label", "centre", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), (F.col("block") > F.col("partner")).cast("int").alias("side"))
+    return tiled.join(sets, "node").groupBy("centre", "low", "high").applyInArrow(lambda tile: _links_between(percent, tile), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by near-equal texts.
 
@@ -142,9 +193,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     members = stage(placed.join(shared, "bucket"), "buckets")
     # The text from which the others were made shares most buckets with most others.
     central = members.groupBy("node").agg(F.sum("members").alias("central"))
-    # Nodes take their turn as centres in the same order everywhere, so few pairs meet in two turns.
-    turn = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2.0**40 * F.col("members")
-    waiting = members.join(central, "node").select("bucket", "node", "n_shingles", "central", turn.alias("turn"), F.col("node").alias("label"))
+    centres = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("central", "node"))["node"].alias("centre"))
+    stars = stage(members.join(centres, "bucket").select("centre", "node", "n_shingles").distinct(), "stars")
 
     authors = nodes.join(central, "node", "left_semi").select("id", "node")
     texts = named.join(authors.select("id").distinct(), "id", "left_semi")
@@ -152,29 +202,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = stage(sets.dropDuplicates(["node"]).select("node", "n_shingles", "hashes"), "shingles")
 
     labels = nodes.select("node", F.col("node").alias("label"))
-    turns = 0
-    while True:
-        # A bucket is settled once its waiting members are all in one group.
-        groups = waiting.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("central", "node")).alias("first"))
-        waiting = stage(waiting.join(groups.where("low != high"), "bucket").drop("low", "high"), "waiting")
-        if waiting.isEmpty():
-            break
-        centres = waiting.where(F.col("turn") < turns if turns else F.col("node") == F.col("first.node"))
-        centres = centres.select("bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("label").alias("label_a"))
-        pairs = (
-            waiting.join(centres, "bucket")
-            .where(f"label != label_a and 100 * least(n_shingles, n_a) >= {percent} * greatest(n_shingles, n_a)")
-            .select("a", F.col("node").alias("b"), "label_a", F.col("label").alias("label_b"))
-            .distinct()
-        )
-        confirmed = _confirmed(stage(pairs, "pairs"), sets, percent)
-        found = connected(confirmed.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        # Centres have met all members of their bucket.
-        waiting = waiting.where(F.col("turn") >= turns).drop("first")
-        if found is not None:
-            found = stage(found, "found")
-            labels, waiting = relabelled(labels, found), relabelled(waiting, found)
-        turns = turns * STAR_GROWTH or FIRST_STARS
+    sizes = nodes.select(F.col("node").alias("centre"), F.col("n_shingles").alias("n_centre"))
+    pairs = stars.where("centre != node").join(sizes, "centre").where(f"100 * least(n_shingles, n_centre) >= {percent} * greatest(n_shingles, n_centre)")
+    found = connected(_confirmed(pairs.select(F.col("centre").alias("a"), F.col("node").alias("b")), sets, percent))
+    if found is not None:
+        labels = stage(relabelled(labels, found), "labels")
+    found = connected(_late_links(stage(stars.join(labels, "node"), "labelled-stars"), sets, percent))
+    if found is not None:
+        labels = relabelled(labels, found)
     labels = stage(labels, "labels")
 
     lowest = nodes.join(labels, "node").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -59,6 +59,29 @@ def test_mix_meets_targets_and_repeats_itself(docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 4
 
 
+def reshared_targets(sizes: list[int]) -> list[float]:
+    """Share by weight, then reshare what exceeds three times a source, until nothing does."""
+    weights, targets, full = [i % 3 + 1 for i in range(len(sizes))], [0.0] * len(sizes), set()
+    while True:
+        left, open_ones = sum(sizes) - sum(3 * sizes[i] for i in full), [i for i in range(len(sizes)) if i not in full]
+        for i in range(len(sizes)):
+            targets[i] = 3 * sizes[i] if i in full else left * weights[i] / sum(weights[j] for j in open_ones)
+        over = {i for i in open_ones if targets[i] > 3 * sizes[i]}
+        if not over:
+            return targets
+        full |= over
+
+
+def test_targets_equal_repeated_resharing(spark):
+    r = random.Random(6)
+    cases = [[10, 20, 30, 10], [100, 500, 900, 100], [0, 0], [5], [0, 7, 0]] + [[r.choice([0, 10, 20, 30, 1000]) for _ in range(r.randint(1, 9))] for _ in range(12)]
+    for sizes in cases:
+        table = spark.createDataFrame([(chr(97 + i), n) for i, n in enumerate(sizes)], "source string, source_size long").coalesce(1)
+        got = [x.target for x in mixing.source_targets(table).orderBy("source").collect()]
+        assert got == pytest.approx(reshared_targets(sizes)), sizes
+        assert sum(got) == pytest.approx(sum(sizes)) and min(got) >= 0
+
+
 def test_mix_prefers_documents_of_high_quality(spark, tmp_path):
     r = random.Random(2)
     good = lambda: " ".join("".join(r.choices("aeiourstln", k=r.randint(2, 8))) for _ in range(30)) + "."

@@ -39,16 +39,38 @@ def shingles(text: str | None, k: int) -> set:
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-@pytest.mark.parametrize("k", [2, 5])
-def test_near_duplicates_are_the_components_of_all_pairs(docs, k):
-    sets = {i: shingles(t, k) for i, t, _ in texts(1)}
+def components(rows: list[tuple], k: int) -> dict[int, tuple]:
+    """Groups by comparing all pairs of texts."""
+    sets = {i: shingles(t, k) for i, t, *_ in rows}
     group = {i: i for i in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("k", [2, 5])
+def test_near_duplicates_are_the_components_of_all_pairs(docs, k):
     got = {r[0]: tuple(r)[1:] for r in near_duplicates.near_duplicates(docs, words=k).collect()}
-    assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+    assert got == components(texts(1), k)
+
+
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 4000])
+def test_texts_close_to_a_large_group_find_their_few_links(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    r = random.Random(8)
+    base, rows = [str(r.random()) for _ in range(100)], []
+    for i in range(400):
+        # Some copies are linked with the common text, some with each other only, most of the rest with nothing.
+        words = list(base if i % 9 or not rows else rows[r.randrange(len(rows))][1].split())
+        for at in r.sample(range(100), r.choice([1, 2, 5, 6, 8, 12, 13])):
+            words[at] = f"new{r.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    expected = components(rows, 2)
+    assert 20 < len({group for _, group, _ in expected.values()}) < 380
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    assert {x[0]: tuple(x)[1:] for x in got} == expected
 
 
 def test_one_document_of_each_group_stays(spark):
