@@ -39,7 +39,9 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
         .withColumn("full", F.coalesce(F.sum(max_repeats * F.col("source_size")).over(before), F.lit(0)))
         .withColumn("level", (F.col("total") - F.col("full")) / F.sum("weight").over(rest))
     )
-    level = F.min(F.when(F.col("level") <= F.col("limit"), F.struct("limit", "level"))).over(Window.partitionBy())
+    # The first source that its level does not fill; of equal limits too, each row has a level of its own.
+    levels = levels.withColumn("turn", F.row_number().over(filling))
+    level = F.min(F.when(F.col("level") <= F.col("limit"), F.struct("turn", "level"))).over(Window.partitionBy())
     target = F.least(F.col("weight") * level["level"], (max_repeats * F.col("source_size")).cast("double"))
     return levels.select("source", "source_size", target.alias("target"))
 
