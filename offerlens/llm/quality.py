@@ -170,7 +170,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     """
     known = labels.where(F.col(label).isNotNull() & ~is_held_out(key)).groupBy(key).agg(F.min(label).alias("__label"))
     sample = known.orderBy(F.xxhash64(key), key).limit(sample_rows)
-    described = docs.select(key, text).join(sample, key).select("__label", text).mapInArrow(_features, "label int, features array<double>").toPandas()
+    # The sample is small by its parameter, so texts are picked where they lie.
+    described = docs.select(key, text).join(F.broadcast(sample), key).select("__label", text).mapInArrow(_features, "label int, features array<double>").toPandas()
     features = np.stack(described["features"]) if len(described) else np.zeros((0, len(FEATURES)))
     order = np.lexsort((*features.T, described["label"]))
     return fit(features[order], described["label"].to_numpy(float)[order])
