@@ -6,6 +6,8 @@ again, so a lost executor costs at most the stage at hand.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from offerlens.llm.tables import read_table, stage
 SHARDS = 40
 
 
+@lru_cache(maxsize=1)
 def quality_model(spark: SparkSession, sf_dir: str) -> quality.AdditiveModel:
-    """The quality classifier, learned from the labelled documents of the folder."""
+    """The quality classifier, learned from the labelled documents of the folder.
+
+    Two stages score texts, so it is kept until the next folder or run.
+    """
     return quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
@@ -58,6 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
+    quality_model.cache_clear()
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
