@@ -19,6 +19,11 @@ from offerlens.llm.tables import read_table, stage
 WINDOW = 8
 # Literal words that a window needs to match by template; with fewer it matches word for word.
 MIN_LITERALS = 4
+# Items of fewer words turn up in clean text by chance and are not sought.
+MIN_ITEM = 3
+# An item none of whose windows has that many is matched by its whole template, from
+# this many words on.
+MIN_SPARSE = 6
 # A match covers this many words of an item, or half of them and EXTRA more.
 LONG_MATCH, EXTRA = 20, 3
 # Matches whose shifts differ by at most GAP belong together.  Near them, runs of
@@ -79,14 +84,34 @@ def window_words(n: Column) -> Column:
     return F.when(n >= 2 * WINDOW, WINDOW).when(n >= 12, 6).when(n >= WINDOW, 4).otherwise(n)
 
 
-def windows(texts: DataFrame, lengths: Column) -> DataFrame:
+def n_literals(codes: Column) -> Column:
+    return F.size(F.filter(codes, lambda c: ~is_slot(c)))
+
+
+def is_telling(codes: Column) -> Column:
+    """Whether the template of a whole item says enough: a literal word, and another or a name."""
+    return (n_literals(codes) > 0) & (F.size(F.filter(codes, lambda c: ~c.isin(NUMBER, UNIT))) > 1)
+
+
+def is_sparse(slots: str) -> Column:
+    """Whether an item is made mostly of numbers, units or names, so that only its whole template tells it apart."""
+    n = F.size(slots)
+    length = window_words(n)
+    enough = lambda at: n_literals(F.slice(slots, at + 1, length)) >= F.least(F.lit(MIN_LITERALS), length)
+    return (n >= MIN_SPARSE) & is_telling(F.col(slots)) & ~F.exists(F.sequence(F.lit(0), n - length), enough)
+
+
+def windows(texts: DataFrame, lengths: Column, whole: bool = False) -> DataFrame:
     """Add the place ``__at`` and the hash of every window with one of the lengths.
 
     ``texts`` has ``__codes``, the template, and ``__exact``, the hashes of the words.
+    With ``whole``, windows are those of whole items with few literal words.
     """
     placed = texts.withColumn("__length", F.explode(lengths)).where(F.size("__codes") >= F.col("__length"))
     placed = placed.withColumn("__at", F.explode(F.sequence(F.lit(0), F.size("__codes") - F.col("__length"))))
     window = lambda of: F.slice(of, F.col("__at") + 1, F.col("__length"))
+    if whole:
+        return placed.where(is_telling(window("__codes"))).withColumn("__hash", F.xxhash64(F.lit("whole"), window("__codes")))
     literals = window("__codes")
     for slot in (NUMBER, PERSON, UNIT):
         literals = F.array_remove(literals, F.lit(slot).cast("long"))
@@ -112,7 +137,10 @@ def aligned(pairs: DataFrame) -> DataFrame:
         lambda i: F.coalesce(agree("__words", "__item", i), F.when(literal(i), agree("__codes", "__slots", i))),
     )
     covering = lambda i: F.coalesce(*[F.get("__runs", i - k) for k in reversed(range(RUN))])
-    return pairs.withColumn("__runs", runs).withColumn("__shift", F.transform("__item", lambda _, i: covering(i)))
+    # All words of an item with few literal ones count where its whole template is found.
+    same = lambda s: (s >= 0) & (F.slice("__codes", F.greatest(s, F.lit(0)) + 1, F.size("__slots")) == F.col("__slots"))
+    whole = F.when(F.col("__sparse"), F.get(F.filter("__shifts", same), F.lit(0)))
+    return pairs.withColumn("__runs", runs).withColumn("__shift", F.transform("__item", lambda _, i: F.coalesce(covering(i), whole)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,18 +150,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     item: key, item_id, first_word (where the passage starts), coverage (share
     of the item's words found, a name being one), n_slots, changed_slots and verbatim (no slot
     changed).  Null or empty texts hold nothing.  An item of fewer than WINDOW words
-    must be there as a whole; one of a word or two is found in every text that has them.
+    must be there as a whole; one of fewer than MIN_ITEM is not sought.  Without documents or
+    items there is no row.
     Items with equal texts are each reported; of repeated document ids the best
     match is reported once.
     """
     # Texts without capitals have no names, so each item is sought in lower case as well.
     items = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("__text")).select("item_id", tokens("__text").alias("__item"))
-    items = items.select("item_id", F.transform("__item", plain).alias("__item"), template("__item").alias("__slots")).where(F.size("__item") > 0)
-    items = stage(items.distinct().withColumn("__version", F.xxhash64("__item", "__slots")), "benchmark-templates")
+    items = items.select("item_id", F.transform("__item", plain).alias("__item"), template("__item").alias("__slots")).where(F.size("__item") >= MIN_ITEM)
+    items = items.distinct().withColumns({"__version": F.xxhash64("__item", "__slots"), "__sparse": is_sparse("__slots")})
+    items = stage(items, "benchmark-templates")
     length = window_words(F.size("__slots"))
     lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW]
     exact = F.transform("__item", lambda w: F.xxhash64(w)).alias("__exact")
-    wanted = windows(items.select("*", F.col("__slots").alias("__codes"), exact), F.array(length))
+    sparse_lengths = sorted(r[0] for r in items.where("__sparse").select(F.size("__slots")).distinct().collect())
+    templates = items.select("*", F.col("__slots").alias("__codes"), exact)
+    wanted = windows(templates, F.array(length)).union(windows(templates.where("__sparse"), F.array(F.size("__slots")), whole=True))
     wanted = stage(wanted.select("item_id", "__version", F.col("__at").alias("__from"), "__hash"), "benchmark-windows")
 
     coded = docs.select(F.col(key).alias("__key"), tokens(text).alias("__words"))
@@ -142,9 +174,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     apart = F.coalesce(F.col("__s") - F.lag("__s").over(by_shift) > GAP, F.lit(False)).cast("int")
     drifts = F.array(*[F.lit(d) for k in range(1, DRIFT + 1) for d in (k, -k)])
     near = F.flatten(F.transform(drifts, lambda d: F.transform("__seeds", lambda s: s + d)))
+    places = windows(coded, F.array(*map(F.lit, lengths)))
+    if sparse_lengths:
+        places = places.union(windows(coded, F.array(*map(F.lit, sparse_lengths)), whole=True))
     found = (
-        windows(coded, F.array(*map(F.lit, lengths)))
-        .select("__key", "__at", "__hash")
+        places.select("__key", "__at", "__hash")
         .join(wanted, "__hash")
         .groupBy("__key", "item_id", "__version", (F.col("__at") - F.col("__from")).alias("__s"))
         .agg(F.count("*").alias("__n"))

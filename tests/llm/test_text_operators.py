@@ -148,7 +148,20 @@ def test_leaks_of_items_shorter_than_a_window(spark):
 
 def test_leaks_of_items_made_mostly_of_numbers(spark):
     item = "What is 12 + 34 + 56 + 78 + 90 + 11?"
-    assert leaks(spark, item, item, "What is 13 + 35 + 57 + 79 + 91 + 12?") == [0]
+    numbers = "In 12 + 34 + 56 + 78 + 90 + 11"
+    assert leaks(spark, item, item, "What is 13 + 35 + 57 + 79 + 91 + 12?", "What is 13 + 35 + 57?", numbers) == [0, 1]
+
+
+@pytest.mark.parametrize("item", ["Paris", "the capital", "12 5"])
+def test_items_of_a_word_or_two_are_no_leaks(spark, item):
+    assert leaks(spark, item, item, f"we saw {item} last year") == []
+
+
+def test_leaks_of_and_in_nothing(spark):
+    docs, items = spark.createDataFrame([(0, "one two three four")], "doc_id long, text string"), spark.createDataFrame([(0, "one two three four")], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items).count() == 1
+    assert decontamination.find_leaks(docs.where("false"), items).count() == 0
+    assert decontamination.find_leaks(docs, items.where("false")).count() == 0
 
 
 def test_licence_names_and_notices(spark):
