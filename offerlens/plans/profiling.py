@@ -8,9 +8,11 @@ one task or on the driver.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -488,49 +490,39 @@ CORRELATION_COLUMNS = [
 ]
 
 
-PAIR_CHUNK = 40
-
-
 def correlation_matrix(dataset: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson r for every unordered column pair.
 
-    Each row is exploded into one (pair, x, y) entry per pair where both
-    values are present, then one grouped aggregate (combined map-side, so only
-    190 partial rows per task are shuffled) gives n, cov_pop and the two
-    population deviations.  r = cov / (std_a * std_b); zero variance or fewer
-    than two rows give null, never an error.
+    One pass over the rows: each task multiplies its matrix of values with itself and
+    with the mask of present values, and sends a few sums for each pair.  Values are
+    taken relative to those of one row, so large means cost no digits.  Zero variance
+    or fewer than two rows give null, never an error.
     """
     cols = sorted(columns)
-    num = {c: F.col(c).cast("double") for c in cols}
-
-    def entry(a: str, b: str):
-        both = num[a].isNotNull() & num[b].isNotNull() & ~F.isnan(num[a]) & ~F.isnan(num[b])
-        row = F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), num[a].alias("x"), num[b].alias("y"))
-        return F.when(both, row)
-
-    # Pairs are exploded in chunks so each generated method stays within the
-    # JVM's 64 KB limit (one 190-entry array would fall back to interpreted).
-    all_pairs_list = list(combinations(cols, 2))
-    chunks = [all_pairs_list[i : i + PAIR_CHUNK] for i in range(0, len(all_pairs_list), PAIR_CHUNK)]
-    parts = [
-        dataset.select(F.explode(F.array(*[entry(a, b) for a, b in chunk])).alias("__p"))
-        for chunk in chunks
-    ]
-    pairs = reduce(DataFrame.unionByName, parts).where(F.col("__p").isNotNull())
-    stats_ = pairs.groupBy(F.col("__p.col_a").alias("col_a"), F.col("__p.col_b").alias("col_b")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("__p.x", "__p.y").alias("__c"),
-        F.stddev_pop("__p.x").alias("__sa"),
-        F.stddev_pop("__p.y").alias("__sb"),
-    )
-    all_pairs = dataset.sparkSession.createDataFrame(all_pairs_list, "col_a string, col_b string")
-    joined = all_pairs.join(stats_, ["col_a", "col_b"], "left")
-    return joined.select(
-        "col_a",
-        "col_b",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        F.when(F.col("n") >= 2, F.try_divide(F.col("__c"), F.col("__sa") * F.col("__sb"))).alias("r"),
-    )
+    rows = dataset.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    origin = np.nan_to_num(np.array(rows.first() or [0.0] * len(cols), float))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for batch in batches:
+            x = batch.to_numpy(float) - origin
+            present = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            total += np.stack([present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x])
+        if np.ndim(total):
+            yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
+
+    found = rows.mapInPandas(sums, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    cells = np.zeros(4 * len(cols) ** 2)
+    cells[found["at"]] = found["value"]
+    n, first, square, product = cells.reshape(4, len(cols), len(cols))
+    out = []
+    for i, j in combinations(range(len(cols)), 2):
+        spread = [n[i, j] * square[a, b] - first[a, b] ** 2 for a, b in ((i, j), (j, i))]
+        varies = n[i, j] >= 2 and min(s - 1e-12 * n[i, j] * square[a, b] for s, (a, b) in zip(spread, ((i, j), (j, i)), strict=True)) > 0
+        r = (n[i, j] * product[i, j] - first[i, j] * first[j, i]) / np.sqrt(spread[0] * spread[1]) if varies else None
+        out.append((cols[i], cols[j], int(n[i, j]), None if r is None else float(r)))
+    return dataset.sparkSession.createDataFrame(out, "col_a string, col_b string, n long, r double")
 
 
 def feature_null_counts(dataset: DataFrame) -> DataFrame:
@@ -573,16 +565,21 @@ def _paths(spark, source_dir):
     return ingest.paths_for(spark, source_dir)
 
 
+# Reports read the raw tables through the cleaning rules and write nothing, so a scan
+# reads only the columns that its report needs.
+
+
 def _events(spark, source_dir):
-    return ingest.run_clean_events(spark, source_dir, _paths(spark, source_dir))
+    return ingest.clean_events(tables.read_offer_events(spark, source_dir))
 
 
 def _profiles(spark, source_dir):
-    return ingest.run_clean_profiles(spark, source_dir, _paths(spark, source_dir))
+    return ingest.clean_profiles(tables.read_customer_profiles(spark, source_dir))
 
 
 def _merged(spark, source_dir):
-    return ingest.run_merged_event_log(spark, source_dir, _paths(spark, source_dir))
+    offers = ingest.clean_offers(tables.read_offer_catalog(spark, source_dir))
+    return ingest.merge_event_log(_events(spark, source_dir), offers, _profiles(spark, source_dir))
 
 
 def event_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -712,12 +709,8 @@ def approx_distinct_accounts_per_offer_job(spark: SparkSession, source_dir: str)
 
 def orphan_reference_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events without profile or with unknown or missing offer, per event."""
-    paths = _paths(spark, source_dir)
-    return orphan_reference_counts(
-        ingest.run_clean_events(spark, source_dir, paths),
-        ingest.run_clean_profiles(spark, source_dir, paths),
-        ingest.run_clean_offers(spark, source_dir, paths),
-    )
+    offers = ingest.clean_offers(tables.read_offer_catalog(spark, source_dir))
+    return orphan_reference_counts(_events(spark, source_dir), _profiles(spark, source_dir), offers)
 
 
 def transaction_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -732,7 +725,8 @@ def top_accounts_by_events_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def offer_response_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per offer: matched views and completions and median hours to each."""
-    return offer_response_times(_events(spark, source_dir))
+    # Several scans look up the same log, so it is written once.
+    return offer_response_times(ingest.run_clean_events(spark, source_dir, _paths(spark, source_dir)))
 
 
 def conversion_rate_by_offer_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.functions.cleaning import COMPLETED
-from offerlens.plans import ingest
+from offerlens.plans import ingest, profiling
 from offerlens.sources import tables
 
 
@@ -18,3 +18,9 @@ def test_event_filter_becomes_partition_filter(spark, sf0001):
     assert "PartitionFilters: [isnotnull(event" in plan
     direct = ingest.clean_events(tables.read_offer_events(spark, sf0001))
     assert completions.count() == direct.where(F.col("event") == COMPLETED).count()
+
+
+def test_reports_read_only_the_columns_they_need(spark, sf0001):
+    plan = profiling.amount_histogram_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sf0001 in plan and "amount" in plan
+    assert "reward" not in plan.split("ReadSchema")[1]
