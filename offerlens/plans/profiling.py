@@ -549,11 +549,15 @@ def feature_null_counts(dataset: DataFrame) -> DataFrame:
     )
 
 
-def segment_conversion_rates(dataset: DataFrame) -> DataFrame:
-    band = F.when(
+def age_band() -> F.Column:
+    """Decade of the age as text, 'unknown' without one."""
+    return F.when(
         F.col("age").isNotNull(), (F.floor(F.col("age") / 10) * 10).cast("long").cast("string")
     ).otherwise(F.lit("unknown"))
-    return dataset.groupBy("gender", band.alias("age_band"), "offer_type").agg(
+
+
+def segment_conversion_rates(dataset: DataFrame) -> DataFrame:
+    return dataset.groupBy("gender", age_band().alias("age_band"), "offer_type").agg(
         F.count(F.lit(1)).alias("receipts"), _count_if(F.col("target") == 1).alias("converted")
     ).withColumn("rate", F.col("converted") / F.col("receipts"))
 
