@@ -88,10 +88,6 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def point_in_time_scan(
     data: DataFrame,
     queries: DataFrame,
@@ -207,8 +203,7 @@ def point_in_time_scan(
     )
     earlier = (
         level2.select(
-            *by,
-            _B,
+            *[F.col(k).alias(k + "e") for k in [*by, _B]],
             _SIDE,
             *[_COMBINE[a.kind](p).over(w2).alias(p + "e") for a, p in zip(aggs, parts)],
         )
@@ -216,15 +211,12 @@ def point_in_time_scan(
         .drop(_SIDE)
     )
 
-    joined = within.join(
-        earlier,
-        _null_safe_keys(within, earlier, by) & within[_B].eqNullSafe(earlier[_B]),
-        "left",
-    )
+    same_bucket = [F.col(k).eqNullSafe(F.col(k + "e")) for k in [*by, _B]]
+    joined = within.join(earlier, reduce(lambda x, y: x & y, same_bucket), "left")
     return joined.select(
         *[F.col(f"{_ROW}.{c}").alias(c) for c in q_cols],
         *[
-            _merge(a.kind, within[p], F.col(p + "e")).alias(a.name)
+            _merge(a.kind, F.col(p), F.col(p + "e")).alias(a.name)
             for a, p in zip(aggs, parts)
         ],
     )

@@ -11,7 +11,7 @@ Every feature of a receipt uses only what was known when it was sent:
 
 The modelling dataset has one row per distinct receipt; repeated raw rows
 never multiply it, because every feature is computed on distinct receipts and
-joined one-to-one.
+they are gathered by receipt.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import derived
 from offerlens.functions.cleaning import RECEIVED, VIEWED
+from offerlens.operators.gather import side_by_side
 from offerlens.operators.pit import count_of, max_of, point_in_time_scan, sum_of
 from offerlens.plans import ingest, labels
 from offerlens.sources import tables
@@ -182,10 +183,16 @@ def modelling_dataset(
 ) -> DataFrame:
     """Assemble the training table from labelled receipts (see
     labels.labelled_receipts, ideally staged) and the cleaned tables."""
-    base = labelled.select(*KEY, "target")
-    rows = with_past_activity(base, events)
-    rows = with_time_since_last_offer(rows)
-    rows = with_past_conversion(rows, labelled)
+    base = labelled.select(*KEY)
+    rows = side_by_side(
+        KEY,
+        [
+            labelled.select(*KEY, "target"),
+            with_past_activity(base, events),
+            with_time_since_last_offer(base),
+            with_past_conversion(base, labelled),
+        ],
+    )
 
     offer_dim = offers.select(
         F.col("id").alias("__offer_key"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.cleaning import COMPLETED, RECEIVED, TRANSACTION
+from offerlens.operators.gather import side_by_side
 from offerlens.operators.pit import min_of, point_in_time_scan
 from offerlens.plans import ingest
 
@@ -99,8 +100,9 @@ def with_offer_type(rows: DataFrame, offers: DataFrame) -> DataFrame:
 
 def labelled_receipts(events: DataFrame, offers: DataFrame) -> DataFrame:
     """Receipts with completion_time, next_offer_time, both labels and target."""
-    r = with_offer_type(receipts(events), offers)
-    r = with_next_offer(with_completion(r, events), events)
+    base = receipts(events)
+    r = side_by_side(KEY, [with_completion(base, events), with_next_offer(base, events)])
+    r = with_offer_type(r, offers)
     is_info = F.coalesce(F.col("__offer_type") == INFORMATIONAL, F.lit(False))
     return (
         r.withColumn("is_informational", is_info)
