@@ -4,11 +4,14 @@ Documents stream through the automaton, which tells after each word how long the
 longest passage is that ends there and also stands in some licence text.  Long
 passages of one licence text in their right order form a chain; a chain that
 covers most of the text is a find, also if words were changed, added or left out.
+Where finds of several licences overlap, as their notices share most words, the
+best-covered one counts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,37 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.llm.license_texts import PHRASES, TEMPLATES
 from offerlens.llm.tables import read_table
 
 # Letters and digits; everything outside ASCII counts as a letter.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
-# Names of licences, found wherever their words stand consecutively.
-PHRASES = {
-    "gnu general public license": "gpl",
-    "apache license": "apache",
-    "cc by": "cc-by",
-    "mit license": "mit",
-}
-
-# Short notices by which works state their licence.
-TEMPLATES = {
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-    "option) any later version.",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
-    "apache-2": "Licensed under the Apache License, Version 2.0.",
-    "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the Software), to deal in the Software without restriction, including without "
-    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "bsd-notice": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
-    "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
-    "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
-}
-
 MIN_MATCH = 3
 MAX_GAP = 8
 MIN_COVERAGE = 0.75
@@ -147,14 +126,31 @@ class LicenceAutomaton:
                     found.append({"label": label, "kind": "phrase", "first_word": at - size + 1, "last_word": at, "coverage": 1.0})
         if n >= MIN_MATCH:
             self._keep(passages, v, n, len(words) - 1)
-        for label, pieces in passages.items():
-            found += self._chains(label, pieces)
+        found += self._best_covered([span for label, pieces in passages.items() for span in self._chains(label, pieces)])
         return sorted(found, key=lambda s: (s["first_word"], s["last_word"], s["label"]))
 
     def _keep(self, passages: dict[str, list], v: int, n: int, at: int) -> None:
         for label, end in self.ends[v].items():
             passages[label].append((at - n + 1, at, end - n + 1, end))
 
+    def _best_covered(self, spans: list[dict]) -> list[dict]:
+        """The spans left when, of any two that overlap, the one with less coverage goes.
+
+        At equal coverage the longer notice stays, then the smaller label: a notice with
+        a word more than another ("Affero") holds all words of the other.
+        """
+        kept: list[tuple[int, int]] = []
+        best = []
+        for s in sorted(spans, key=lambda s: (-s["coverage"], -len(self.words[s["label"]]), s["label"], s["first_word"])):
+            # Kept spans lie apart, so only the neighbours in their order can overlap.
+            place = (s["first_word"], s["last_word"])
+            at = bisect(kept, place)
+            if (at and kept[at - 1][1] >= place[0]) or (at < len(kept) and kept[at][0] <= place[1]):
+                continue
+            kept.insert(at, place)
+            best.append(s)
+        return best
+
     def _chains(self, label: str, pieces: list[tuple[int, int, int, int]]) -> Iterator[dict]:
         """Runs of passages that keep the template's order and cover most of it."""
         size, chain, covered = len(self.words[label]), [], 0
@@ -177,8 +173,9 @@ def license_spans(text: Column, phrases: dict[str, str] = PHRASES, templates: di
 
     A struct of ``n_words`` and ``spans``; each span has label, kind (phrase or
     template), first_word and last_word (counted from 0) and coverage (share of
-    the notice found).  Null and empty texts have no words and no spans; a phrase
-    or notice that occurs several times is reported each time.
+    the notice found).  Of notices that overlap, the best-covered one is reported.
+    Null and empty texts have no words and no spans; a phrase or notice that occurs
+    several times is reported each time.
     """
     automaton = LicenceAutomaton(phrases, templates)
 

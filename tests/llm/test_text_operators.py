@@ -175,6 +175,19 @@ def test_licence_names_and_notices(spark):
     assert [(s.label, s.kind) for s in got[3].spans] == [("bsd-notice", "template")]
 
 
+def test_each_licence_notice_has_its_own_label():
+    automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.TEMPLATES)
+    labels = lambda text: [s["label"] for s in automaton.spans(licenses.split_words(text)) if s["kind"] == "template"]
+    for label, text in licenses.TEMPLATES.items():
+        assert labels(text) == [label]
+        assert labels(f"Header of ours. {text} And more. {text}") == [label, label]
+    lesser = licenses.TEMPLATES["lgpl-notice"]
+    assert labels(lesser.replace("library", "program")) == ["lgpl-notice"]
+    assert labels(lesser.replace("2.1", "3").replace("library", "program")) == ["lgpl-3-notice"]
+    assert labels(lesser + licenses.TEMPLATES["isc-notice"]) == ["lgpl-notice", "isc-notice"]
+    assert labels("") == labels("the terms of the license " * 5000) == []
+
+
 def test_urls_take_the_longest_listed_entry(spark):
     rules = spark.sql("select * from values " + ", ".join(map(str, urls.DEFAULT_RULES)) + " as rules(host, path, verdict)")
     cases = {
