@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -44,7 +43,9 @@ def table_root(spark: SparkSession, source_dir: str) -> str:
 
     One sub-folder per source keeps the outputs of different inputs apart.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(files.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/offerlens/{tag}"
 
 
