@@ -7,9 +7,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.config import DEFAULT_BUCKET_WIDTH
 from offerlens.functions.cleaning import TRANSACTION
+from offerlens.operators.gather import side_by_side
 from offerlens.operators.pit import point_in_time_scan, sum_of
-from offerlens.plans import ingest, labels, model, split
+from offerlens.plans import features, ingest, labels, model, split
 from offerlens.sources import tables
 
 T = "time_since_test_start"
@@ -17,7 +19,7 @@ KEY = ["account_id", "offer_id", T]
 MAX_DEPTH = 4
 
 
-def spend_after_receipts(events: DataFrame) -> DataFrame:
+def spend_after_receipts(events: DataFrame, bucket_width: float | None = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Receipts with spend: all purchases from the receipt until the account's next receipt.
 
     Amounts are summed as whole hundredths of a cent, so that the difference of two running sums is
@@ -26,19 +28,19 @@ def spend_after_receipts(events: DataFrame) -> DataFrame:
     unit = 10_000
     bought = events.where(F.col("event") == TRANSACTION).select("account_id", T, F.round(F.col("amount") * unit).cast("long").alias("__amount"))
     times = events.where(F.col("event") == "offer received").select("account_id", T).distinct()
-    later = point_in_time_scan(bought, times, ["account_id"], T, T, [sum_of("__later", F.col("__amount"))], direction="forward", inclusive=True)
+    later = point_in_time_scan(bought, times, ["account_id"], T, T, [sum_of("__later", F.col("__amount"))], direction="forward", inclusive=True, bucket_width=bucket_width)
     later = later.select(F.col("account_id").alias("__account"), F.col(T).alias("__time"), F.coalesce("__later", F.lit(0)).alias("__later"))
-    rows = labels.next_offer_time(events)
+    rows = labels.with_next_offer(labels.receipts(events), events, bucket_width).select(*KEY, "next_offer_time")
     at = lambda time: (F.col("account_id") == F.col("__account")) & (F.col(time) == F.col("__time"))
     rows = rows.join(later, at(T)).drop("__account", "__time").withColumnRenamed("__later", "__from")
     rows = rows.join(later, at("next_offer_time"), "left")
     return rows.select(*KEY, ((F.col("__from") - F.coalesce("__later", F.lit(0))) / unit).alias("spend"))
 
 
-def with_spend(rows: DataFrame, events: DataFrame) -> DataFrame:
-    spend = spend_after_receipts(events).select(*[F.col(k).alias(f"__{k}") for k in KEY], "spend")
-    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEY]
-    return rows.join(spend, same[0] & same[1] & same[2]).drop(*[f"__{k}" for k in KEY])
+def spend_dataset(labelled: DataFrame, events: DataFrame, offers: DataFrame, profiles: DataFrame, bucket_width: float | None) -> DataFrame:
+    """The modelling dataset with its split and the spend after each receipt."""
+    rows = split.split_dataset(labelled, events, offers, profiles, bucket_width)
+    return side_by_side(KEY, [rows, spend_after_receipts(events, bucket_width)]).select(*rows.columns, "spend")
 
 
 def fit_spend(train: DataFrame) -> PipelineModel:
@@ -57,9 +59,9 @@ def spend_errors(predicted: DataFrame) -> DataFrame:
 
 def offer_spend_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted and actual spend after each test receipt; the model and its errors are saved."""
-    rows, paths = split.load_split(spark, source_dir)
-    events = ingest.clean_events(tables.read_offer_events(spark, source_dir))
-    rows = tables.stage(spark, with_spend(rows, events), f"{paths.run_root}/spend_rows")
+    paths = ingest.paths_for(spark, source_dir)
+    rows = features.clean_and_write(spark, source_dir, paths, f"{paths.run_root}/spend_rows", spend_dataset)
+    split.write_parts(tables.stage(spark, rows.drop("spend"), paths.split_all), paths)
     fitted = fit_spend(rows.where("split = 'train'"))
     fitted.write().overwrite().save(f"{paths.root}/spend_model/model")
     predicted = tables.stage(spark, fitted.transform(rows).select(*KEY, "split", "spend", "predicted_spend"), f"{paths.run_root}/predicted_spend")
