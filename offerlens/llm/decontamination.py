@@ -39,9 +39,10 @@ UNITS = (
     "percent degree degrees dollar dollars euro euros cent cents pound pounds"
 ).split()
 
-# A run of capitalised words is one token, wherever it stands.
+# A run of capitalised words is one token, wherever it stands.  Groups repeat possessively
+# (*+), as a plain repeat takes more of the stack with each word of a run.
 NAME = r"\p{Lu}\p{Ll}\p{L}*"
-TOKEN = rf"{NAME}(?:\s+{NAME})*|\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*"
+TOKEN = rf"{NAME}(?:\s+{NAME})*+|\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*+"
 
 
 def tokens(text: str) -> Column:

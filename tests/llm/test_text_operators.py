@@ -157,6 +157,12 @@ def test_items_of_a_word_or_two_are_no_leaks(spark, item):
     assert leaks(spark, item, item, f"we saw {item} last year") == []
 
 
+def test_leaks_beside_very_long_names_and_numbers(spark):
+    item = "how many rolls does a baker sell in one day of work"
+    # Made-up texts: one name of 100,000 words, one number of 50,000 groups.
+    assert leaks(spark, item, f"{'Alpha Beta ' * 50_000} {item}", f"{'1.2,' * 50_000} {item}") == [0, 1]
+
+
 def test_leaks_of_and_in_nothing(spark):
     docs, items = spark.createDataFrame([(0, "one two three four")], "doc_id long, text string"), spark.createDataFrame([(0, "one two three four")], "item_id long, text string")
     assert decontamination.find_leaks(docs, items).count() == 1
