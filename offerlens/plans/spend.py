@@ -46,7 +46,7 @@ def spend_dataset(labelled: DataFrame, events: DataFrame, offers: DataFrame, pro
 def fit_spend(train: DataFrame) -> PipelineModel:
     """Learn spend from the inputs of the conversion model, prepared in the same way."""
     regression = GBTRegressor(featuresCol=model.FEATURES, labelCol="spend", predictionCol="predicted_spend", maxDepth=MAX_DEPTH, seed=model.SEED)
-    return Pipeline(stages=[*model.preparation_stages(train), regression]).fit(train)
+    return Pipeline(stages=[*model.preparation_stages(train), regression]).fit(model.in_few_parts(train))
 
 
 def spend_errors(predicted: DataFrame) -> DataFrame:
